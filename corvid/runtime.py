@@ -76,3 +76,12 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """Hint ``df`` for broadcast only after counting it: the side is shipped
+    to every executor only when its size is proven to be at most
+    ``max_rows``; otherwise the join stays a shuffle join."""
+    from pyspark.sql import functions as F
+
+    return F.broadcast(df) if df.count() <= max_rows else df

@@ -34,3 +34,36 @@ CASES = [
 def test_job_matches_sql(spark, request, which, job, sql):
     base = request.getfixturevalue(which)
     assert_matches_sql(job(spark, base), sql, base)
+
+
+from corvid.plans import grocery  # noqa: E402
+
+GROCERY_CASES = [
+    (grocery.member_line_counts, grocery.MEMBER_LINE_COUNTS_SQL),
+    (grocery.member_item_counts, grocery.MEMBER_ITEM_COUNTS_SQL),
+    (grocery.member_item_lists, grocery.MEMBER_ITEM_LISTS_SQL),
+    (grocery.walk_in_member_lookup, grocery.WALK_IN_MEMBER_LOOKUP_SQL),
+    (grocery.grocery_baskets, grocery.GROCERY_BASKETS_SQL),
+]
+# The smallest tables hold 54 baskets, so a 1% support means one basket and
+# every subset of the largest basket would be frequent; mining runs on the
+# larger tables.
+MINING_CASES = [
+    (grocery.grocery_frequent_itemsets, grocery.GROCERY_FREQUENT_ITEMSETS_SQL),
+    (grocery.grocery_association_rules, grocery.GROCERY_ASSOCIATION_RULES_SQL),
+    (grocery.grocery_basket_completion, grocery.GROCERY_BASKET_COMPLETION_SQL),
+]
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+@pytest.mark.parametrize("job,sql", GROCERY_CASES, ids=[c[0].__name__ for c in GROCERY_CASES])
+def test_grocery_job_matches_sql(spark, request, which, job, sql):
+    base = request.getfixturevalue(which)
+    assert_matches_sql(job(spark, base), sql, base)
+
+
+@pytest.mark.parametrize("which", ["medium", "odd"])
+@pytest.mark.parametrize("job,sql", MINING_CASES, ids=[c[0].__name__ for c in MINING_CASES])
+def test_basket_mining_matches_sql(spark, request, which, job, sql):
+    base = request.getfixturevalue(which)
+    assert_matches_sql(job(spark, base), sql, base)
