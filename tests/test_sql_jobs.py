@@ -67,3 +67,28 @@ def test_grocery_job_matches_sql(spark, request, which, job, sql):
 def test_basket_mining_matches_sql(spark, request, which, job, sql):
     base = request.getfixturevalue(which)
     assert_matches_sql(job(spark, base), sql, base)
+
+
+from corvid.plans import sales  # noqa: E402
+
+SALES_CASES = [
+    (sales.sales_month_parse, sales.SALES_MONTH_PARSE_SQL),
+    (sales.series_sum_count, sales.SERIES_SUM_COUNT_SQL),
+    (sales.series_last_value, sales.SERIES_LAST_VALUE_SQL),
+    (sales.series_record_extremes, sales.SERIES_RECORD_EXTREMES_SQL),
+    (sales.sales_year_pairs_inner, sales.SALES_YEAR_PAIRS_INNER_SQL),
+    (sales.sales_year_pairs_left, sales.SALES_YEAR_PAIRS_LEFT_SQL),
+    (sales.sales_year_pairs_right, sales.SALES_YEAR_PAIRS_RIGHT_SQL),
+    (sales.sales_series_prepare, sales.SALES_SERIES_PREPARE_SQL),
+    (sales.sales_holdout_split, sales.SALES_HOLDOUT_SPLIT_SQL),
+    (sales.sales_differences, sales.SALES_DIFFERENCES_SQL),
+    (sales.sales_seasonal_naive_forecast, sales.SALES_SEASONAL_NAIVE_FORECAST_SQL),
+    (sales.forecast_overlay_table, sales.FORECAST_OVERLAY_TABLE_SQL),
+]
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+@pytest.mark.parametrize("job,sql", SALES_CASES, ids=[c[0].__name__ for c in SALES_CASES])
+def test_sales_job_matches_sql(spark, request, which, job, sql):
+    base = request.getfixturevalue(which)
+    assert_matches_sql(job(spark, base), sql, base)
