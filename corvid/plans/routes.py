@@ -112,3 +112,16 @@ def airport_pagerank(spark: SparkSession, base: str, rounds: int = 5) -> DataFra
     edges = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
     ranks = G.pagerank(vertices, edges, 0.15, rounds)
     return ranks.select(F.col("id").alias("airport"), "pagerank")
+
+
+def _airport_pagerank_sql() -> str:
+    from corvid.plans.profiles import pagerank_sql
+
+    vertices = ("v AS (SELECT DISTINCT id FROM (SELECT source_airport AS id FROM air_routes UNION ALL "
+                "SELECT destination_airport FROM air_routes) x WHERE id IS NOT NULL)")
+    edges = ("SELECT source_airport AS src, destination_airport AS dst FROM air_routes "
+             "WHERE source_airport IS NOT NULL AND destination_airport IS NOT NULL")
+    return pagerank_sql(vertices, edges, "airport")
+
+
+AIRPORT_PAGERANK_SQL = _airport_pagerank_sql()

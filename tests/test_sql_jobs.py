@@ -92,3 +92,26 @@ SALES_CASES = [
 def test_sales_job_matches_sql(spark, request, which, job, sql):
     base = request.getfixturevalue(which)
     assert_matches_sql(job(spark, base), sql, base)
+
+
+from corvid.plans import profiles, routes  # noqa: E402
+
+GRAPH_CASES = [
+    (profiles.profile_graph_size, profiles.PROFILE_GRAPH_SIZE_SQL),
+    (profiles.link_multiplicity, profiles.LINK_MULTIPLICITY_SQL),
+    (profiles.profile_incident_links, profiles.PROFILE_INCIDENT_LINKS_SQL),
+    (profiles.friend_subgraph, profiles.FRIEND_SUBGRAPH_SQL),
+    (profiles.link_triplets, profiles.LINK_TRIPLETS_SQL),
+    (profiles.profile_in_degrees, profiles.PROFILE_IN_DEGREES_SQL),
+    (profiles.profile_pagerank, profiles.PROFILE_PAGERANK_SQL),
+    (profiles.profile_strong_components, profiles.PROFILE_STRONG_COMPONENTS_SQL),
+    (profiles.profile_shortest_paths, profiles.PROFILE_SHORTEST_PATHS_SQL),
+    (routes.airport_pagerank, routes.AIRPORT_PAGERANK_SQL),
+]
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+@pytest.mark.parametrize("job,sql", GRAPH_CASES, ids=[c[0].__name__ for c in GRAPH_CASES])
+def test_graph_job_matches_sql(spark, request, which, job, sql):
+    base = request.getfixturevalue(which)
+    assert_matches_sql(job(spark, base), sql, base)
