@@ -244,10 +244,10 @@ def bfs_shortest_paths(vertices: DataFrame, edges: DataFrame, from_expr: Column
         levels.append(nxt)
         visited = checkpointed(visited.unionByName(nxt))
         level = nxt
-    schema = "from_id bigint, to_id bigint, hops int, path array<bigint>"
-    spark = vertices.sparkSession
     if hops is None:
-        return spark.createDataFrame([], schema)
+        id_type = vertices.schema["id"].dataType.simpleString()
+        schema = f"from_id {id_type}, to_id {id_type}, hops int, path array<{id_type}>"
+        return vertices.sparkSession.createDataFrame([], schema)
     # Backward prune: keep only vertices that lie on some shortest path.
     keep = [None] * (hops + 1)
     keep[hops] = levels[hops].join(targets, "id", "left_semi")
@@ -256,11 +256,11 @@ def bfs_shortest_paths(vertices: DataFrame, edges: DataFrame, from_expr: Column
                 .join(keep[k + 1].withColumnRenamed("id", "dst"), ["from_id", "dst"], "left_semi")
                 .select("from_id", "id").distinct())
         keep[k] = checkpointed(step)
-    paths = keep[0].select("from_id", "id", F.array(F.col("id").cast("bigint")).alias("path"))
+    paths = keep[0].select("from_id", "id", F.array(F.col("id")).alias("path"))
     for k in range(1, hops + 1):
         paths = (paths.join(e.withColumnRenamed("src", "id"), "id")
                  .join(keep[k].withColumnRenamed("id", "dst"), ["from_id", "dst"], "left_semi")
                  .select("from_id", F.col("dst").alias("id"),
-                         F.concat("path", F.array(F.col("dst").cast("bigint"))).alias("path")))
-    return paths.select(F.col("from_id").cast("bigint"), F.col("id").cast("bigint").alias("to_id"),
+                         F.concat("path", F.array(F.col("dst"))).alias("path")))
+    return paths.select("from_id", F.col("id").alias("to_id"),
                         F.lit(hops).cast("int").alias("hops"), "path")
