@@ -115,3 +115,20 @@ GRAPH_CASES = [
 def test_graph_job_matches_sql(spark, request, which, job, sql):
     base = request.getfixturevalue(which)
     assert_matches_sql(job(spark, base), sql, base)
+
+
+from corvid.plans import books  # noqa: E402
+
+BOOK_CASES = [
+    (books.book_ratings_latest, books.BOOK_RATINGS_LATEST_SQL),
+    (books.review_book_stats_left, books.REVIEW_BOOK_STATS_LEFT_SQL),
+    (books.rated_books_reviews_right, books.RATED_BOOKS_REVIEWS_RIGHT_SQL),
+    (books.review_clean, books.REVIEW_CLEAN_SQL),
+]
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+@pytest.mark.parametrize("job,sql", BOOK_CASES, ids=[c[0].__name__ for c in BOOK_CASES])
+def test_book_job_matches_sql(spark, request, which, job, sql):
+    base = request.getfixturevalue(which)
+    assert_matches_sql(job(spark, base), sql, base)
