@@ -1,0 +1,293 @@
+"""Per-series unit-root test and seasonal ARIMA, in NumPy.
+
+These functions run inside ``groupBy(series).applyInPandas`` tasks: one
+series (at most a few hundred months) per call, so each call is small and
+Spark spreads the series across the cluster.
+
+ARIMA models are fitted by conditional sum of squares (CSS) with a damped
+Gauss-Newton search, and orders are chosen by a stepwise search over AIC in
+the manner of Hyndman and Khandakar (2008).  Exact-likelihood fitters can pick
+other orders and coefficients for the same data.
+"""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+
+# Critical values of the Dickey-Fuller t statistic with constant and trend
+# (Fuller 1976, Table 10.A.2): rows are sample sizes, columns cumulative
+# probabilities.
+DF_SAMPLE_SIZES = [25, 50, 100, 250, 500, 100000]
+DF_PROBABILITIES = [0.01, 0.025, 0.05, 0.10, 0.90, 0.95, 0.975, 0.99]
+DF_CRITICAL_CT = [
+    [-4.38, -3.95, -3.60, -3.24, -1.14, -0.80, -0.50, -0.15],
+    [-4.15, -3.80, -3.50, -3.18, -1.19, -0.87, -0.58, -0.24],
+    [-4.04, -3.73, -3.45, -3.15, -1.22, -0.90, -0.62, -0.28],
+    [-3.99, -3.69, -3.43, -3.13, -1.23, -0.92, -0.64, -0.31],
+    [-3.98, -3.68, -3.42, -3.13, -1.24, -0.93, -0.65, -0.32],
+    [-3.96, -3.66, -3.41, -3.12, -1.25, -0.94, -0.66, -0.33],
+]
+
+
+def df_pvalue(stat: float, n: int) -> float:
+    """P-value of a Dickey-Fuller (constant and trend) statistic by linear
+    interpolation in the table, first across sample sizes, then across
+    probabilities; clamped to [0.01, 0.99]."""
+    table = np.asarray(DF_CRITICAL_CT)
+    crit = np.array([np.interp(n, DF_SAMPLE_SIZES, table[:, j]) for j in range(table.shape[1])])
+    return float(np.interp(stat, crit, DF_PROBABILITIES))
+
+
+def adf_test(x: np.ndarray, alpha: float = 0.05) -> dict:
+    """Augmented Dickey-Fuller test with constant and linear trend.
+
+    Lags ``p = floor((n - 1) ** (1/3))``; least squares of the first
+    difference on a constant, a trend, the lagged level and ``p`` lagged
+    differences; the statistic is the lagged level's t-ratio.
+    """
+    x = np.asarray(x, dtype=float)
+    n = len(x)
+    lags = int(math.floor((n - 1) ** (1.0 / 3.0))) if n >= 1 else 0
+    out = {"n": n, "lags": lags, "statistic": None, "p_value": None, "should_diff": None}
+    rows = n - 1 - lags
+    k = 3 + lags
+    if n < 3 or rows <= k:
+        return {**out, "status": "too_short"}
+    if np.all(x == x[0]):
+        return {**out, "status": "constant"}
+    dx = np.diff(x)
+    t_idx = np.arange(lags + 1, n)  # positions t of x whose difference is explained
+    y = dx[t_idx - 1]
+    cols = [np.ones(rows), t_idx.astype(float), x[t_idx - 1]]
+    cols += [dx[t_idx - 1 - j] for j in range(1, lags + 1)]
+    X = np.column_stack(cols)
+    beta, _, rank, _ = np.linalg.lstsq(X, y, rcond=None)
+    resid = y - X @ beta
+    dof = rows - k
+    s2 = float(resid @ resid) / dof
+    if rank < k or s2 <= 0:
+        return {**out, "status": "singular"}
+    cov = s2 * np.linalg.inv(X.T @ X)
+    stat = float(beta[2] / math.sqrt(cov[2, 2]))
+    p = df_pvalue(stat, n - 1)
+    return {**out, "statistic": stat, "p_value": p, "should_diff": bool(p > alpha), "status": "ok"}
+
+
+# ------------------------------------------------------------------- ARIMA
+
+def _poly(coefs: np.ndarray, seasonal: np.ndarray, m: int) -> np.ndarray:
+    """Lag coefficients of (1 - sum a_i B^i)(1 - sum A_j B^(m j)), as the
+    c in ``1 - sum c_k B^k`` (index 0 unused)."""
+    a = np.concatenate([[1.0], -coefs])
+    s = np.zeros(m * len(seasonal) + 1)
+    s[0] = 1.0
+    for j, c in enumerate(seasonal, start=1):
+        s[m * j] = -c
+    prod = np.convolve(a, s)
+    return -prod[1:]
+
+
+def _ma_poly(coefs: np.ndarray, seasonal: np.ndarray, m: int) -> np.ndarray:
+    """Lag coefficients of (1 + sum b_i B^i)(1 + sum B_j B^(m j))."""
+    a = np.concatenate([[1.0], coefs])
+    s = np.zeros(m * len(seasonal) + 1)
+    s[0] = 1.0
+    for j, c in enumerate(seasonal, start=1):
+        s[m * j] = c
+    return np.convolve(a, s)[1:]
+
+
+def _split_params(theta, order):
+    p, q, P, Q = order
+    return theta[:p], theta[p:p + q], theta[p + q:p + q + P], theta[p + q + P:]
+
+
+def _residuals(w: np.ndarray, theta: np.ndarray, order, m: int):
+    """CSS residuals: the AR part is applied with vectorised shifts, the MA
+    recursion loops only over its non-zero lags."""
+    ar, ma, sar, sma = _split_params(theta, order)
+    phi = _poly(ar, sar, m)
+    psi = _ma_poly(ma, sma, m)
+    start = len(phi)
+    n = len(w)
+    v = w[start:].copy()
+    for i in np.nonzero(phi)[0]:
+        lag = i + 1
+        v -= phi[i] * w[start - lag:n - lag]
+    e = np.zeros(n)
+    lags = [(j + 1, psi[j]) for j in np.nonzero(psi)[0]]
+    if not lags:
+        e[start:] = v
+    else:
+        for t in range(start, n):
+            acc = v[t - start]
+            for lag, c in lags:
+                if t >= lag:
+                    acc -= c * e[t - lag]
+            e[t] = acc
+    return e[start:], e, phi, psi
+
+
+def _stable(coefs: np.ndarray, ma: bool = False) -> bool:
+    if len(coefs) == 0 or not np.any(coefs):
+        return True
+    poly = np.concatenate([[1.0], coefs if ma else -coefs])
+    roots = np.roots(poly[::-1])
+    return bool(np.all(np.abs(roots) > 1.0 + 1e-6))
+
+
+def fit_css(w: np.ndarray, order, m: int = 12, max_iter: int = 30):
+    """Fit a multiplicative ARMA(p,q)(P,Q)[m] to ``w`` by CSS.
+
+    Returns ``(theta, sigma2, aic, n_used)`` or None when the model cannot be
+    fitted (too few points, or a non-stationary or non-invertible result).
+    """
+    p, q, P, Q = order
+    k = p + q + P + Q
+    start = p + m * P
+    n_used = len(w) - start
+    if n_used <= k + 2:
+        return None
+    theta = np.zeros(k)
+
+    def sse(th):
+        r = _residuals(w, th, order, m)[0]
+        return float(r @ r), r
+
+    cur, r = sse(theta)
+    lam = 1e-3
+    for _ in range(max_iter):
+        if k == 0:
+            break
+        J = np.empty((len(r), k))
+        for j in range(k):
+            step = 1e-6 * max(1.0, abs(theta[j]))
+            th = theta.copy()
+            th[j] += step
+            J[:, j] = (_residuals(w, th, order, m)[0] - r) / step
+        g = J.T @ r
+        H = J.T @ J
+        improved = False
+        for _ in range(10):
+            try:
+                delta = np.linalg.solve(H + lam * np.diag(np.diag(H) + 1e-12), -g)
+            except np.linalg.LinAlgError:
+                lam *= 10
+                continue
+            cand = np.clip(theta + delta, -2.0, 2.0)
+            val, rr = sse(cand)
+            if val < cur:
+                improved = abs(cur - val) > 1e-10 * max(cur, 1e-12)
+                theta, cur, r = cand, val, rr
+                lam = max(lam / 10, 1e-9)
+                break
+            lam *= 10
+        if not improved:
+            break
+    ar, ma, sar, sma = _split_params(theta, order)
+    if not (_stable(ar) and _stable(sar) and _stable(ma, True) and _stable(sma, True)):
+        return None
+    sigma2 = cur / n_used
+    if not np.isfinite(sigma2) or sigma2 <= 0:
+        return None
+    aic = n_used * math.log(sigma2) + 2 * (k + 1)
+    return theta, sigma2, aic, n_used
+
+
+def difference(y: np.ndarray, d: int = 1, D: int = 1, m: int = 12) -> np.ndarray:
+    w = np.asarray(y, dtype=float)
+    for _ in range(D):
+        w = w[m:] - w[:-m]
+    for _ in range(d):
+        w = np.diff(w)
+    return w
+
+
+def stepwise_search(w: np.ndarray, m: int = 12, max_order: int = 5, max_fits: int = 60):
+    """Stepwise order search by AIC; returns ``(order, fit, n_fits)`` or None."""
+    cache: dict = {}
+
+    def fit(order):
+        if order not in cache:
+            cache[order] = fit_css(w, order, m)
+        return cache[order]
+
+    start = [(2, 2, 1, 1), (0, 0, 0, 0), (1, 0, 1, 0), (0, 1, 0, 1)]
+    best = None
+    for o in start:
+        f = fit(o)
+        if f is not None and (best is None or f[2] < best[1][2]):
+            best = (o, f)
+    if best is None:
+        return None
+    while len(cache) < max_fits:
+        p, q, P, Q = best[0]
+        moves = []
+        for dp, dq, dP, dQ in [(1, 0, 0, 0), (-1, 0, 0, 0), (0, 1, 0, 0), (0, -1, 0, 0), (0, 0, 1, 0), (0, 0, -1, 0),
+                               (0, 0, 0, 1), (0, 0, 0, -1), (1, 1, 0, 0), (-1, -1, 0, 0), (0, 0, 1, 1), (0, 0, -1, -1)]:
+            o = (p + dp, q + dq, P + dP, Q + dQ)
+            if all(0 <= v <= max_order for v in o):
+                moves.append(o)
+        improved = False
+        for o in moves:
+            if len(cache) >= max_fits:
+                break
+            f = fit(o)
+            if f is not None and f[2] < best[1][2] - 1e-9:
+                best = (o, f)
+                improved = True
+                break
+        if not improved:
+            break
+    return best[0], best[1], len(cache)
+
+
+def forecast(y: np.ndarray, order, theta: np.ndarray, steps: int, m: int = 12) -> np.ndarray:
+    """Point forecasts of y for ``steps`` months after the end of ``y``
+    (d = 1, D = 1): forecast the differenced series with future shocks zero,
+    then integrate back."""
+    y = np.asarray(y, dtype=float)
+    w = difference(y, 1, 1, m)
+    _, e, phi, psi = _residuals(w, theta, order, m)
+    w_ext = list(w)
+    e_ext = list(e)
+    for _ in range(steps):
+        t = len(w_ext)
+        v = sum(c * w_ext[t - i] for i, c in enumerate(phi, start=1) if t - i >= 0)
+        v += sum(c * e_ext[t - j] for j, c in enumerate(psi, start=1) if t - j >= 0)
+        w_ext.append(v)
+        e_ext.append(0.0)
+    y_ext = list(y)
+    for h in range(steps):
+        t = len(y_ext)
+        y_ext.append(w_ext[len(w) + h] + y_ext[t - 1] + y_ext[t - m] - y_ext[t - m - 1])
+    return np.asarray(y_ext[len(y):])
+
+
+def auto_arima(y: np.ndarray, m: int = 12, min_points: int = 12) -> dict:
+    """Choose and fit a seasonal ARIMA (p,1,q)(P,1,Q)[m] for one series.
+
+    Gaps are filled by linear interpolation before fitting.  Too short or
+    constant series return a status instead of a model.
+    """
+    y = np.asarray(y, dtype=float)
+    out = {"status": None, "order": None, "theta": None, "sigma2": None, "aic": None, "n_fits": 0, "y": y}
+    if len(y) == 0 or np.all(np.isnan(y)):
+        return {**out, "status": "too_short"}
+    if np.isnan(y).any():
+        idx = np.arange(len(y))
+        good = ~np.isnan(y)
+        y = np.interp(idx, idx[good], y[good])
+        out["y"] = y
+    w = difference(y, 1, 1, m)
+    if len(w) < min_points:
+        return {**out, "status": "too_short"}
+    if np.all(y == y[0]) or np.allclose(w, 0):
+        return {**out, "status": "constant"}
+    found = stepwise_search(w, m)
+    if found is None:
+        return {**out, "status": "no_fit"}
+    order, (theta, sigma2, aic, _), n_fits = found
+    return {**out, "status": "ok", "order": order, "theta": theta, "sigma2": sigma2, "aic": aic, "n_fits": n_fits}
