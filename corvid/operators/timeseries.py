@@ -16,15 +16,21 @@ from pyspark.sql.window import Window
 from corvid.functions.parse import is_month_text, month_start
 
 
-def series_prepare(df: DataFrame, key: str, month: str, value: str) -> DataFrame:
+def series_prepare(df: DataFrame, key: str, month: str, value: str, partitions: int | None = None) -> DataFrame:
     """Regular monthly series: valid ``yyyy-MM`` months only, one value per
     month (a month sent twice keeps its largest non-null value), and every
     gap between a series' first and last month made explicit with a null.
     ``t`` numbers the months of a series from 0.
+
+    Rows are hash-partitioned by series into ``partitions`` partitions
+    (default ``spark.sql.shuffle.partitions``).  The count is explicit so
+    adaptive execution keeps it: later per-series steps can be compute-heavy
+    even when the table is small in bytes.
     """
     valid = df.where(is_month_text(F.col(month))).select(
         F.col(key), month_start(F.col(month)).alias("month"), F.col(value).alias("__v"))
-    per_month = valid.repartition(key).groupBy(key, "month").agg(F.max("__v").alias("__v"))
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_month = valid.repartition(n, key).groupBy(key, "month").agg(F.max("__v").alias("__v"))
     w = Window.partitionBy(key).orderBy("month")
     nxt = F.lead("month").over(w)
     first = F.min("month").over(Window.partitionBy(key))

@@ -272,12 +272,14 @@ def _forecast_group(pdf):
     pdf = pdf.sort_values("t")
     train = pdf[pdf["segment"] == "train"]
     test = pdf[pdf["segment"] == "test"]
+    empty = pd.DataFrame({"series_id": pd.Series([], dtype=object), "step": pd.Series([], dtype="int32"),
+                          "month": pd.Series([], dtype=object), "forecast": pd.Series([], dtype=float)})
     r = auto_arima(train["sales"].to_numpy(dtype=float))
     if r["status"] != "ok" or len(test) == 0:
-        return pd.DataFrame({"series_id": [], "step": [], "month": [], "forecast": []})
+        return empty
     fc = forecast(r["y"], r["order"], r["theta"], len(test))
     if not all(map(math.isfinite, fc)):
-        return pd.DataFrame({"series_id": [], "step": [], "month": [], "forecast": []})
+        return empty
     return pd.DataFrame({"series_id": test["series_id"].to_numpy(), "step": range(1, len(test) + 1),
                          "month": test["month"].to_numpy(), "forecast": fc})
 
