@@ -210,3 +210,18 @@ SELECT CASE WHEN status_published IS NULL THEN NULL
        count(*) AS count
 FROM posts GROUP BY 1
 """
+
+
+CHAT_WORD_COUNTS_STREAM_SQL = """
+SELECT word, count(*) AS count
+FROM (SELECT unnest(string_split(value, ' ')) AS word FROM chat_feed WHERE value IS NOT NULL) w
+GROUP BY word
+"""
+
+CHAT_SLIDING_WORD_COUNTS_SQL = """
+WITH w AS (SELECT sent_at, unnest(string_split(value, ' ')) AS word FROM chat_feed WHERE value IS NOT NULL),
+s AS (SELECT word, to_timestamp(floor(epoch(sent_at) / 5) * 5) AS s0 FROM w)
+SELECT ws AS window_start, ws + INTERVAL 10 SECOND AS window_end, word, count(*) AS count FROM (
+  SELECT word, CAST(s0 AS TIMESTAMP) AS ws FROM s UNION ALL SELECT word, CAST(s0 AS TIMESTAMP) - INTERVAL 5 SECOND FROM s)
+GROUP BY 1, 2, 3
+"""

@@ -18,17 +18,11 @@ def test_word_count_stream_equals_batch(spark, odd):
     assert sorted(rows_of(got)) == sorted(rows_of(want))
 
 
-SLIDING_SQL = """
-WITH w AS (SELECT sent_at, unnest(string_split(value, ' ')) AS word FROM chat_feed WHERE value IS NOT NULL),
-s AS (SELECT word, to_timestamp(floor(epoch(sent_at) / 5) * 5) AS s0 FROM w)
-SELECT ws AS window_start, ws + INTERVAL 10 SECOND AS window_end, word, count(*) AS count FROM (
-  SELECT word, CAST(s0 AS TIMESTAMP) AS ws FROM s UNION ALL SELECT word, CAST(s0 AS TIMESTAMP) - INTERVAL 5 SECOND FROM s)
-GROUP BY 1, 2, 3
-"""
+
 
 
 def test_sliding_counts_match_sql(spark, small):
-    assert_matches_sql(streams.chat_sliding_word_counts(spark, small), SLIDING_SQL, small)
+    assert_matches_sql(streams.chat_sliding_word_counts(spark, small), streams.CHAT_SLIDING_WORD_COUNTS_SQL, small)
 
 
 def test_arrival_stamp_one_value_per_batch(spark, small):
