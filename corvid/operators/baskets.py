@@ -43,15 +43,28 @@ def association_rules(model: FPGrowthModel) -> DataFrame:
 def basket_completion(baskets: DataFrame, rules: DataFrame, key: str, items_col: str = "basket",
                       name: str = "prediction") -> DataFrame:
     """For every basket, the distinct consequents of rules whose antecedent it
-    contains, minus its own items, sorted; empty when no rule applies."""
-    rule_items = rules.select("antecedent", "consequent", F.size("antecedent").alias("__need"),
-                              F.explode("antecedent").alias("__item"))
+    contains, minus its own items, sorted; empty when no rule applies.
+
+    Containment is tested once per distinct antecedent: basket items join the
+    antecedents' items (a small table, broadcast only after a row count), and
+    an antecedent is contained when all of its items matched.  Antecedents get
+    integer ids after being materialised, so the per-basket grouping keys are
+    plain numbers.
+    """
+    from corvid.runtime import checkpointed
+
+    antecedents = checkpointed(rules.select("antecedent").distinct()
+                               .withColumn("__aid", F.monotonically_increasing_id()))
+    ante_items = antecedents.select("__aid", F.size("antecedent").alias("__need"),
+                                    F.explode("antecedent").alias("__item"))
+    consequents = rules.join(antecedents, "antecedent").select("__aid", F.col("consequent").alias("__item"))
     member_items = baskets.select(key, F.explode(items_col).alias("__item"))
-    matched = (member_items.join(broadcast_if_small(rule_items), "__item")
-               .groupBy(key, "antecedent", "consequent", "__need").agg(F.count(F.lit(1)).alias("__got"))
-               .where(F.col("__got") == F.col("__need"))
-               .select(key, F.col("consequent").alias("__item")))
-    fresh = matched.join(member_items, [key, "__item"], "left_anti")
-    suggested = fresh.groupBy(key).agg(F.sort_array(F.collect_set("__item")).alias(name))
+    contained = (member_items.join(broadcast_if_small(ante_items), "__item")
+                 .groupBy(key, "__aid", "__need").agg(F.count(F.lit(1)).alias("__got"))
+                 .where(F.col("__got") == F.col("__need"))
+                 .select(key, "__aid"))
+    suggested = (contained.join(broadcast_if_small(consequents), "__aid").select(key, "__item")
+                 .join(member_items, [key, "__item"], "left_anti")
+                 .groupBy(key).agg(F.sort_array(F.collect_set("__item")).alias(name)))
     return baskets.select(key).join(suggested, key, "left").select(
         key, F.coalesce(F.col(name), F.array().cast("array<string>")).alias(name))
