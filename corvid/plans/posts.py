@@ -269,3 +269,38 @@ WITH l AS (SELECT concat_ws(',', coalesce(status_id, ''), coalesce(status_type,
    coalesce(num_angrys, '')) AS line FROM posts)
 SELECT line FROM l WHERE len(string_split(line, ',')) >= 2 AND string_split(line, ',')[2] = 'link'
 """
+
+
+def page_post_activity(spark: SparkSession, base: str) -> DataFrame:
+    """Per page and publishing month: posts, and total reactions and comments
+    from each post's latest delivery.
+
+    Posts are reduced to their latest delivery first (keyed by status_id,
+    which spreads evenly), so the busiest page only meets the second,
+    algebraic aggregation, which is combined map-side.  Posts without a
+    readable publishing time fall in a null month.
+    """
+    from corvid.functions.parse import published_time
+
+    latest = latest_deliveries(posts(spark, base, ["status_id", "page_id", "status_published", "num_reactions",
+                                                   "num_comments", "ingested_at"]),
+                               ["page_id", "status_published", "num_reactions", "num_comments"])
+    month = F.trunc(published_time("status_published").cast("date"), "month")
+    return latest.groupBy("page_id", month.alias("month")).agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.coalesce(F.sum(whole_number_text("num_reactions")), F.lit(0)).cast("bigint").alias("reactions"),
+        F.coalesce(F.sum(whole_number_text("num_comments")), F.lit(0)).cast("bigint").alias("comments"))
+
+
+PAGE_POST_ACTIVITY_SQL = f"""
+WITH latest AS (
+  SELECT status_id, arg_max(page_id, ingested_at) AS page_id, arg_max_null(status_published, ingested_at) AS sp,
+         arg_max_null(num_reactions, ingested_at) AS num_reactions, arg_max_null(num_comments, ingested_at) AS num_comments
+  FROM posts GROUP BY status_id)
+SELECT page_id,
+       CAST(date_trunc('month', CASE WHEN regexp_full_match(sp, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}} [0-9]{{1,2}}:[0-9]{{2}}')
+                                     THEN try_strptime(sp, '%m/%d/%Y %H:%M') END) AS DATE) AS month,
+       count(*) AS posts, CAST(coalesce(sum({_whole_sql('num_reactions')}), 0) AS BIGINT) AS reactions,
+       CAST(coalesce(sum({_whole_sql('num_comments')}), 0) AS BIGINT) AS comments
+FROM latest GROUP BY 1, 2
+"""

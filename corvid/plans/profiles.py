@@ -181,3 +181,23 @@ SELECT * FROM p0
 UNION ALL SELECT * FROM p1 WHERE NOT EXISTS (SELECT 1 FROM p0)
 UNION ALL SELECT * FROM p2 WHERE NOT EXISTS (SELECT 1 FROM p0) AND NOT EXISTS (SELECT 1 FROM p1)
 """
+
+
+def profile_mutual_links(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of distinct profiles linked both ways (for example follow-backs):
+    one row per unordered pair ``low < high`` with the number of links in
+    each direction.  Links are first counted per directed pair, so the
+    matching join sees one row per pair, however often a pair repeats."""
+    pairs = G.edge_multiplicity(links(spark, base, ["src", "dst"]).where(F.col("src") != F.col("dst")))
+    forward = pairs.where(F.col("src") < F.col("dst")).select(
+        F.col("src").alias("low"), F.col("dst").alias("high"), F.col("n").alias("low_to_high"))
+    backward = pairs.where(F.col("src") > F.col("dst")).select(
+        F.col("dst").alias("low"), F.col("src").alias("high"), F.col("n").alias("high_to_low"))
+    return forward.join(backward, ["low", "high"])
+
+
+PROFILE_MUTUAL_LINKS_SQL = """
+WITH p AS (SELECT src, dst, count(*) AS n FROM profile_links WHERE src <> dst GROUP BY src, dst)
+SELECT a.src AS low, a.dst AS high, a.n AS low_to_high, b.n AS high_to_low
+FROM p a JOIN p b ON a.src = b.dst AND a.dst = b.src WHERE a.src < a.dst
+"""

@@ -132,3 +132,16 @@ BOOK_CASES = [
 def test_book_job_matches_sql(spark, request, which, job, sql):
     base = request.getfixturevalue(which)
     assert_matches_sql(job(spark, base), sql, base)
+
+
+ADDED_CASES = [
+    (posts.page_post_activity, posts.PAGE_POST_ACTIVITY_SQL),
+    (profiles.profile_mutual_links, profiles.PROFILE_MUTUAL_LINKS_SQL),
+]
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+@pytest.mark.parametrize("job,sql", ADDED_CASES, ids=[c[0].__name__ for c in ADDED_CASES])
+def test_added_job_matches_sql(spark, request, which, job, sql):
+    base = request.getfixturevalue(which)
+    assert_matches_sql(job(spark, base), sql, base)
