@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from corvid.operators import graph as G
 
+# A made-up six-person graph for the test.
 PEOPLE = [("Alice", 34), ("Jacob", 36), ("Roy", 29), ("Emily", 32), ("Sheldon", 35), ("Ryan", 40)]
 LINKS = [("Sheldon", "Alice"), ("Ryan", "Alice"), ("Alice", "Jacob"), ("Alice", "Emily"),
          ("Alice", "Roy"), ("Emily", "Jacob"), ("Jacob", "Roy")]
