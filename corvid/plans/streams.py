@@ -176,21 +176,18 @@ FROM r WHERE rn = 1
 """
 
 
-# CSV landing files carry every post column except the landing file name,
-# which is the folder they sit in (``landing_file=<name>``).  Nulls are
-# written as \N so that an empty text stays distinct from a missing one.
+# Landed post files: headered CSV, one file per arrival (named by the
+# landing file), every field quoted with doubled quotes inside, nulls written
+# as \N so that an empty text stays distinct from a missing one.
 LANDED_NULL = "\\N"
-LANDED_CSV_SCHEMA = StructType([f for f in POSTS_SCHEMA.fields if f.name != "landing_file"]
-                               + [StructField("landing_file", StringType())])
 
 
 def landed_posts_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Landed post CSV files (headered, one folder per landing file) as a
-    stream with a declared schema, ``files_per_batch`` files per micro-batch,
-    oldest file first."""
-    return S.file_stream(spark, landing_dir, LANDED_CSV_SCHEMA, "csv", files_per_batch, header="true",
-                         multiLine="true", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false",
-                         nullValue=LANDED_NULL, emptyValue="")
+    """Landed post CSV files as a stream with a declared schema,
+    ``files_per_batch`` files per micro-batch, oldest file first."""
+    return S.file_stream(spark, landing_dir, POSTS_SCHEMA, "csv", files_per_batch, header="true",
+                         multiLine="true", escape='"', ignoreLeadingWhiteSpace="false",
+                         ignoreTrailingWhiteSpace="false", nullValue=LANDED_NULL, emptyValue="")
 
 
 def post_daily_counts_from_landing(spark: SparkSession, landing_dir: str, files_per_batch: int = 1,
