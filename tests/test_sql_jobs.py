@@ -1,5 +1,5 @@
 """Jobs whose result plain SQL states exactly: each is compared with its
-reference SQL in DuckDB over the small tables and the odd tables (nulls,
+expected-result SQL in DuckDB over the small tables and the odd tables (nulls,
 repeated rows, repeated keys)."""
 
 import pytest
