@@ -1,6 +1,6 @@
 """Jobs over the project tables: each takes ``(spark, base)`` where ``base`` is
 the folder holding one Parquet file per table, and returns a DataFrame.
 
-expected-result SQL constants next to a job state the same result in plain SQL over
+Expected-result SQL constants next to a job state the same result in plain SQL over
 the raw tables; the test suite runs them in DuckDB and compares.
 """

@@ -103,7 +103,7 @@ def grocery_basket_completion(spark: SparkSession, base: str, min_support: float
     return B.basket_completion(baskets, rules, "member_number")
 
 
-# expected-result SQL for the mining jobs: level-wise Apriori.  Candidates of size
+# Expected-result SQL for the mining jobs: level-wise Apriori.  Candidates of size
 # k join two frequent (k-1)-sets sharing their first k-2 items; a candidate's
 # count is the number of baskets containing all of its items.
 _MAX_SET_SIZE = 10

@@ -141,7 +141,7 @@ def _vertices_sql() -> str:
 
 
 def pagerank_sql(vertices_cte: str, edges_select: str, id_name: str, rounds: int = 5, reset: float = 0.15) -> str:
-    """expected-result SQL for fixed-round PageRank, one CTE per round."""
+    """Expected-result SQL for fixed-round PageRank, one CTE per round."""
     parts = [vertices_cte, f"e AS ({edges_select})",
              "deg AS (SELECT src, count(*) AS d FROM e GROUP BY src)",
              "w AS (SELECT e.src, e.dst, 1.0 / deg.d AS w FROM e JOIN deg ON deg.src = e.src)",
