@@ -93,23 +93,32 @@ def ingest_landed_posts(landed: DataFrame, clean_path: str, quarantine_path: str
     bad rows (with their reason) to the quarantine table, and return the
     clean table.  Rows already stored -- same ``(status_id, ingested_at)``
     for clean rows, same content for quarantined rows -- are not added again,
-    so rerunning on the same files adds nothing."""
+    so rerunning on the same files adds nothing.
+
+    The validated rows are persisted once (memory, spilling to disk) so the
+    two writes share one scan and one validation pass.
+    """
+    from pyspark import StorageLevel
+
     spark = landed.sparkSession
-    checked = validate_posts(landed)
-    good = clean_rows(checked).dropDuplicates(["status_id", "ingested_at"])
-    bad = checked.where(F.col("reason").isNotNull()).select(*landed.columns, "reason").distinct()
-    try:
-        existing = spark.read.parquet(clean_path).select("status_id", "ingested_at")
-        good = good.join(existing, ["status_id", "ingested_at"], "left_anti")
-    except Exception:
-        pass
+    checked = validate_posts(landed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        seen = spark.read.parquet(quarantine_path)
-        bad = bad.exceptAll(seen.select(bad.columns))
-    except Exception:
-        pass
-    good.write.mode("append").parquet(clean_path)
-    bad.write.mode("append").parquet(quarantine_path)
+        good = clean_rows(checked).dropDuplicates(["status_id", "ingested_at"])
+        bad = checked.where(F.col("reason").isNotNull()).select(*landed.columns, "reason").distinct()
+        try:
+            existing = spark.read.parquet(clean_path).select("status_id", "ingested_at")
+            good = good.join(existing, ["status_id", "ingested_at"], "left_anti")
+        except Exception:
+            pass
+        try:
+            seen = spark.read.parquet(quarantine_path)
+            bad = bad.exceptAll(seen.select(bad.columns))
+        except Exception:
+            pass
+        good.write.mode("append").parquet(clean_path)
+        bad.write.mode("append").parquet(quarantine_path)
+    finally:
+        checked.unpersist()
     return spark.read.parquet(clean_path)
 
 
