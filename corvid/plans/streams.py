@@ -7,6 +7,7 @@ input has been processed.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
@@ -108,12 +109,12 @@ def ingest_landed_posts(landed: DataFrame, clean_path: str, quarantine_path: str
         try:
             existing = spark.read.parquet(clean_path).select("status_id", "ingested_at")
             good = good.join(existing, ["status_id", "ingested_at"], "left_anti")
-        except Exception:
+        except AnalysisException:
             pass
         try:
             seen = spark.read.parquet(quarantine_path)
             bad = bad.exceptAll(seen.select(bad.columns))
-        except Exception:
+        except AnalysisException:
             pass
         good.write.mode("append").parquet(clean_path)
         bad.write.mode("append").parquet(quarantine_path)

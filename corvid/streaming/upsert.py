@@ -11,6 +11,7 @@ result does not depend on batch order or size.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 def _commits(spark: SparkSession, table: str) -> DataFrame | None:
     try:
         return spark.read.parquet(f"{table}/_commits")
-    except Exception:
+    except AnalysisException:
         return None
 
 
