@@ -18,6 +18,18 @@ from corvid.operators import features as FE
 from corvid.operators.metrics import silhouette
 
 
+def training_rows(df: DataFrame) -> DataFrame:
+    """Training rows spread over at least the session's default parallelism
+    and persisted (memory, spilling to disk) for the several passes a fit
+    makes.  Inputs that already have more partitions are left as they are."""
+    from pyspark import StorageLevel
+
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def fit_label_classifier(train: DataFrame, label: str, feature_cols: Sequence[str], estimator, scale: bool):
     """Fit label indexing, feature assembly, optional scaling and a classifier
     on the training rows.
@@ -26,13 +38,17 @@ def fit_label_classifier(train: DataFrame, label: str, feature_cols: Sequence[st
     ``predicted`` labels in the original label values; the label column of
     that DataFrame is never read, so unseen labels cannot fail the job.
     """
-    indexer = FE.string_index(label, "__label_idx").fit(train)
-    stages = [FE.assemble_vector(feature_cols, "__raw")]
-    if scale:
-        stages.append(FE.standard_scale("__raw", "__features"))
-    features = "__features" if scale else "__raw"
-    estimator = estimator.setFeaturesCol(features).setLabelCol("__label_idx").setPredictionCol("__pred")
-    model = Pipeline(stages=[*stages, estimator]).fit(indexer.transform(train))
+    train = training_rows(train)
+    try:
+        indexer = FE.string_index(label, "__label_idx").fit(train)
+        stages = [FE.assemble_vector(feature_cols, "__raw")]
+        if scale:
+            stages.append(FE.standard_scale("__raw", "__features"))
+        features = "__features" if scale else "__raw"
+        estimator = estimator.setFeaturesCol(features).setLabelCol("__label_idx").setPredictionCol("__pred")
+        model = Pipeline(stages=[*stages, estimator]).fit(indexer.transform(train))
+    finally:
+        train.unpersist()
     back = FE.label_back(indexer.labels, "__pred", "predicted")
 
     def predict(df: DataFrame) -> DataFrame:
@@ -44,7 +60,11 @@ def fit_label_classifier(train: DataFrame, label: str, feature_cols: Sequence[st
 def fit_regressor(train: DataFrame, label: str, feature_cols: Sequence[str], estimator) -> PipelineModel:
     """Assemble features and fit a regressor on the training rows."""
     estimator = estimator.setFeaturesCol("__features").setLabelCol(label)
-    return Pipeline(stages=[FE.assemble_vector(feature_cols, "__features"), estimator]).fit(train)
+    train = training_rows(train)
+    try:
+        return Pipeline(stages=[FE.assemble_vector(feature_cols, "__features"), estimator]).fit(train)
+    finally:
+        train.unpersist()
 
 
 def kmeans_sweep(features: DataFrame, ks: Sequence[int], seed: int = 42, features_col: str = "features"):

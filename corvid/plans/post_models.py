@@ -114,7 +114,7 @@ def _cluster_rows(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _sweep(spark: SparkSession, base: str):
-    features = M.scale_columns(_cluster_rows(spark, base), ["sads", "reactions"]).cache()
+    features = M.training_rows(M.scale_columns(_cluster_rows(spark, base), ["sads", "reactions"]))
     return features, M.kmeans_sweep(features, KS, SEED)
 
 
