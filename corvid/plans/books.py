@@ -119,8 +119,12 @@ def review_rating_classifier(spark: SparkSession, base: str, seed: int = 42) ->
     """Predict the rating label from review words; held-out metrics.
 
     The chain (label index, tokens, stop words, hashed counts, multinomial
-    logistic regression) is fitted on the training 70% only and applied to
-    the held-out 30%; predictions are mapped back to the original labels.
+    logistic regression, 100 iterations) is fitted on the training 70% only
+    and applied to the held-out 30%; predictions are mapped back to the
+    original labels.  The model reads the raw term counts as they are (no
+    per-feature standardisation) with a light L2 penalty: unpenalised, a fit
+    over 262,144 hashed features memorises the training reviews and scores
+    below always guessing the most common label.
     """
     cleaned = clean_reviews(reviews(spark, base)).withColumn("split", hash_split_label(0.3, seed, "review_id"))
     train, test = cleaned.where("split = 'train'"), cleaned.where("split = 'test'")
@@ -128,7 +132,8 @@ def review_rating_classifier(spark: SparkSession, base: str, seed: int = 42) ->
     text = Pipeline(stages=[
         FE.tokenize("review_text", "tokens"), FE.remove_stop_words("tokens", "terms"),
         FE.hashing_tf("terms", "features"),
-        LogisticRegression(featuresCol="features", labelCol="label_idx", maxIter=100, family="multinomial"),
+        LogisticRegression(featuresCol="features", labelCol="label_idx", maxIter=100, family="multinomial",
+                           regParam=0.01, standardization=False),
     ]).fit(indexer.transform(train))
     back = FE.label_back(indexer.labels, "prediction", "predicted")
     scored = back.transform(PipelineModel(stages=text.stages).transform(test))

@@ -39,7 +39,13 @@ def test_hashed_term_counts_match_brute_force(spark, small):
 
 
 def test_rating_classifier_laws(spark, medium):
+    from corvid.functions.split import hash_split_label
+
     m = books.review_rating_classifier(spark, medium).first()
+    cleaned = books.clean_reviews(books.reviews(spark, medium))
+    test = cleaned.where(hash_split_label(0.3, 42, "review_id") == "test")
+    majority = test.groupBy("label").count().agg(F.max("count")).first()[0] / test.count()
+    assert m["accuracy"] > majority and m["n_test"] == test.count()
     assert abs(m["weighted_recall"] - m["accuracy"]) < 1e-9
     assert abs(m["test_error"] - (1 - m["accuracy"])) < 1e-9
     assert 0 <= m["f1"] <= 1 and m["n_test"] > 0
