@@ -63,3 +63,20 @@ def test_ingest_matches_sql_and_rerun_adds_nothing(spark, odd, tmp_path):
     assert streams.ingest_landed_posts(landed, clean, quarantine).count() == first
     assert spark.read.parquet(quarantine).count() == n_bad
     assert first + n_bad == landed.distinct().count()
+
+
+def test_watermarked_windows_are_final_counts(spark, small, tmp_path):
+    stream = streams._chat_stream(spark, small)
+    windowed = S.sliding_word_counts(stream, "sent_at", watermark="10 minutes")
+    S.run_to_table(windowed, str(tmp_path / "out"), str(tmp_path / "ck"), mode="append")
+    emitted = spark.read.parquet(str(tmp_path / "out"))
+    complete = streams.chat_sliding_word_counts(spark, small)
+
+    def key(r):
+        return (r["window_start"].replace(tzinfo=None).isoformat(), r["word"])
+
+    full = {key(r): r["count"] for r in complete.collect()}
+    got = {key(r): r["count"] for r in emitted.collect()}
+    assert got and len(got) < len(full) + 1
+    # Timestamps differ in type (zone-less vs session zone UTC), not in value.
+    assert all(full.get(k) == v for k, v in got.items())
