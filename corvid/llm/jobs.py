@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corvid.llm import bpe, decontaminate, languages, vector_search
+from corvid.llm import bpe, decontaminate, insults, languages, quality, samples, vector_search
 from corvid.runtime import read_table
 
 
@@ -54,3 +54,25 @@ def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
     vectors = read_table(spark, base, "embeddings", ["vec_id", "embedding"]).where(usable)
     vectors = vectors.selectExpr("vec_id", "transform(embedding, x -> floor(256 * double(x))) as vector")
     return vector_search.top_k(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
+def _labelled(spark: SparkSession, base: str, label: str) -> tuple[list[str | None], list[int]]:
+    """A sample of labelled documents outside the fifth that is held out."""
+    docs, labels = read_table(spark, base, "documents", ["doc_id", "text"]), read_table(spark, base, "labels")
+    return samples.labelled_sample(docs, labels.where(_share(5) != 0), label)
+
+
+def score_quality(spark: SparkSession, base: str) -> DataFrame:
+    """How likely every document is of good quality."""
+    model = quality.fit(*_labelled(spark, base, "quality"))
+    docs = read_table(spark, base, "documents", ["doc_id", "text"])
+    found = docs.select("doc_id", (_share(5) == 0).alias("held_out"), quality.quality(F.col("text"), model).alias("score"))
+    return found.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def score_toxicity(spark: SparkSession, base: str) -> DataFrame:
+    """How likely every document is toxic."""
+    model = insults.fit(*_labelled(spark, base, "toxic"))
+    docs = read_table(spark, base, "documents", ["doc_id", "text"])
+    found = docs.select("doc_id", (_share(5) == 0).alias("held_out"), insults.toxicity(F.col("text"), model).alias("score"))
+    return found.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

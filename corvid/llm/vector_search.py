@@ -1,8 +1,9 @@
 """Exact top-k inner-product search by tiled matrix products.
 
-Queries and candidates are packed into tiles of a few thousand vectors.  Each pair
-of tiles is one matrix product, from which every query keeps its ``k`` best; the
-short lists are then merged per query, first where they arise and then overall.
+Queries and candidates are packed into tiles of a few thousand vectors.  Candidate
+tiles are dealt over shards, and every shard gets all query tiles.  Each pair of tiles
+is one matrix product, from which every query keeps its ``k`` best; the short lists
+are then merged per query, first where they arise and then overall.
 """
 
 from __future__ import annotations
@@ -72,7 +73,10 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, id_column: str = "v
     part, and vectors are compared only with vectors of their own length.
     """
     integers = [x.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<long>").alias("vector")).dropna() for x in (queries, candidates)]
-    pairs = _tiles(integers[0], "query").crossJoin(_tiles(integers[1], "shard")).where("query_width = shard_width")
+    n_shards = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    asked = _tiles(integers[0], "query").withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))
+    shards = _tiles(integers[1], "shard").withColumn("shard", F.pmod(F.xxhash64("shard_ids"), F.lit(n_shards)).cast("int"))
+    pairs = shards.join(asked, "shard").where("query_width = shard_width")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
