@@ -141,16 +141,16 @@ class _Lexicon:
             kinds.append(pairs & ((1 << 40) - 1))
             before += batch.num_rows
         self.row, self.word, self.n = np.concatenate([*rows, []]).astype(np.int64), np.concatenate([*kinds, []]).astype(np.int64), len(spellings)
-        self.spelled = _spell_all(spellings)
-        if len(spellings):
-            self._order = np.argsort(self.spelled.word, kind="stable")
-            self._begins = np.searchsorted(self.spelled.word[self._order], np.arange(self.n + 1))
+        self.spellings = spellings
 
     def of(self, chosen: np.ndarray) -> _Spelled:
         """The subsequences of the chosen words, numbered in that order."""
-        counts = self._begins[chosen + 1] - self._begins[chosen]
-        at = self._order[np.arange(counts.sum()) + np.repeat(self._begins[chosen] - np.append(0, np.cumsum(counts)[:-1]), counts)]
-        return _Spelled(np.repeat(np.arange(len(chosen)), counts), self.spelled.code[at], self.spelled.weight[at])
+        return _spell_all([self.spellings[i] for i in chosen])
+
+    def scores(self, weights: np.ndarray, step: int = 50_000) -> np.ndarray:
+        """Every word's score, worked out in parts to keep memory small."""
+        parts = [self.spellings[at : at + step] for at in range(0, self.n, step)]
+        return np.concatenate([_word_scores(_spell_all(x), len(x), weights) for x in parts])
 
     def features(self, chosen: np.ndarray, codes: np.ndarray) -> np.ndarray:
         return _features(self.of(chosen), len(chosen), codes)
@@ -230,7 +230,7 @@ def fit(texts: list[str | None], toxic: list[int], n_landmarks: int = LANDMARKS,
         svm = _fit_svm(similar @ whiten, label, cost)
         weights = np.zeros(_CODES, np.float32)
         weights[codes] = (whiten @ svm[:-1]) @ landmark
-        scores = _word_scores(lexicon.spelled, n, weights)
+        scores = lexicon.scores(weights)
         worst = np.full(len(y), FLOOR)
         np.maximum.at(worst, row, scores[word])
         suspects = np.unique(word[y[row] & (scores[word] >= np.maximum(worst[row], np.quantile(worst[original & ~y], 0.99)))])
