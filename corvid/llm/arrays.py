@@ -73,6 +73,14 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
+def sequence_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the 64-bit values from each start to its end, in order."""
+    n = len(values)
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum(values * _power_table("up", _BASE, n), out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * _power_table("down", _INVERSE, n + 1)[starts])
+
+
 class Words(NamedTuple):
     """Words of a batch: row ``i`` owns words ``rows[i]`` to ``rows[i + 1]``."""
 
@@ -98,9 +106,7 @@ def words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> Words:
     after[:-1] = mask[1:]
     after[offsets[1:][offsets[1:] > 0] - 1] = False
     ends = np.flatnonzero(mask & ~after) + 1
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * _power_table("up", _BASE, n), out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * _power_table("down", _INVERSE, n)[starts])
+    hashes = sequence_hashes(_BYTE_VALUES[data], starts, ends)
     return Words(hashes, starts, ends, np.searchsorted(starts, offsets))
 
 

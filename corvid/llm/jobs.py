@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corvid.llm import bpe, decontaminate, insults, languages, quality, samples, vector_search
+from corvid.llm import bpe, decontaminate, insults, languages, passages, pseudonyms, quality, samples, vector_search
 from corvid.runtime import read_table
 
 
@@ -76,3 +76,17 @@ def score_toxicity(spark: SparkSession, base: str) -> DataFrame:
     docs = read_table(spark, base, "documents", ["doc_id", "text"])
     found = docs.select("doc_id", (_share(5) == 0).alias("held_out"), insults.toxicity(F.col("text"), model).alias("score"))
     return found.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def find_repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """Passages of documents that an earlier document or place has already."""
+    found = passages.repeated_passages(read_table(spark, base, "documents", ["doc_id", "text"]))
+    return found.select(F.col("id").alias("doc_id"), "start", "stop", "n_words", F.col("first_id").alias("first_doc_id"))
+
+
+def pseudonymise_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Every document with personal data replaced by pseudonyms.  The secret key is the
+    session setting ``spark.corvid.pseudonym.key``."""
+    key = spark.conf.get("spark.corvid.pseudonym.key", "")
+    docs = read_table(spark, base, "documents", ["doc_id", "text"])
+    return docs.select("doc_id", pseudonyms.pseudonymise(F.col("text"), key).alias("found")).select("doc_id", "found.text", "found.n_replaced")
