@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corvid.llm import bpe, decontaminate, insults, languages, passages, pseudonyms, quality, samples, vector_search
+from corvid.llm import bpe, decontaminate, insults, languages, line_runs, passages, pseudonyms, quality, samples, similarity_join, vector_search
 from corvid.runtime import read_table
 
 
@@ -90,3 +90,14 @@ def pseudonymise_documents(spark: SparkSession, base: str) -> DataFrame:
     key = spark.conf.get("spark.corvid.pseudonym.key", "")
     docs = read_table(spark, base, "documents", ["doc_id", "text"])
     return docs.select("doc_id", pseudonyms.pseudonymise(F.col("text"), key).alias("found")).select("doc_id", "found.text", "found.n_replaced")
+
+
+def find_repeated_line_runs(spark: SparkSession, base: str) -> DataFrame:
+    """Runs of lines in documents that occur earlier in the corpus."""
+    found = line_runs.repeated_runs(read_table(spark, base, "documents", ["doc_id", "text"]))
+    return found.select(F.col("id").alias("doc_id"), "first_line", "n_lines", "start", "stop", "n_words")
+
+
+def find_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """The group of near-duplicate documents that every document belongs to."""
+    return similarity_join.near_duplicates(read_table(spark, base, "documents", ["doc_id", "text"]))

@@ -24,7 +24,7 @@ _SPACE = byte_class((0x20, 0x20), (0x09, 0x0D))
 _STOP = byte_class((0x21, 0x21), (0x2E, 0x2E), (0x3F, 0x3F))
 
 
-def _cut(text: pa.Array, sentences: bool) -> tuple[np.ndarray, ...]:
+def cut_units(text: pa.Array, sentences: bool) -> tuple[np.ndarray, ...]:
     """Units with words: row, unit number in the row, start and stop in characters, hash
     of the normalised words, and number of words."""
     data, offsets = text_bytes(text)
@@ -56,7 +56,7 @@ def units(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["id", "version", "unit", "start", "stop", "hash", "n_words"]
         for batch in slices(batches):
-            row, number, starts, stops, hashes, n = _cut(batch.column("text"), sentences)
+            row, number, starts, stops, hashes, n = cut_units(batch.column("text"), sentences)
             kept = np.flatnonzero(n >= min_words)
             owner = pa.array(row[kept])
             numbers = [pa.array(x[kept].astype(np.int32)) for x in (number, starts, stops)]
@@ -104,7 +104,8 @@ def without_spans(text: Column, spans: Column) -> Column:
 
 def remove_spans(docs: DataFrame, spans: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` with the spans (``id``, ``version``, ``start``, ``stop``) cut out of their
-    texts, and a column ``removed`` that lists them in order, null where there are none."""
+    texts, and a column ``removed`` that lists them in order, null where there are none.
+    It replaces any column of that name."""
     cuts = spans.groupBy("id", "version").agg(F.array_sort(F.collect_list(F.struct("start", "stop"))).alias("removed"))
     match = (docs[id_column] == cuts["id"]) & (F.xxhash64(docs[text_column]) == cuts["version"])
     kept = [docs[x] for x in docs.columns if x != text_column and x != "removed"]
