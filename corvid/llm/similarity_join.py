@@ -199,9 +199,10 @@ def _may_link(n: pa.Array, bits: pa.Array, m: pa.Array, others: pa.Array) -> pa.
 @F.arrow_udf(BooleanType())
 def _linked(text: pa.Array, other: pa.Array) -> pa.Array:
     found = []
-    for a, b in zip(shingle_sets(text), shingle_sets(other), strict=True):
-        shared = len(np.intersect1d(a, b, assume_unique=True))
-        found.append(100 * shared >= SIMILAR * (len(a) + len(b) - shared))
+    for pairs in slices([pa.RecordBatch.from_arrays([text, other], ["text", "other"])], max_bytes=1 << 18):
+        for a, b in zip(shingle_sets(pairs.column(0)), shingle_sets(pairs.column(1)), strict=True):
+            shared = len(np.intersect1d(a, b, assume_unique=True))
+            found.append(100 * shared >= SIMILAR * (len(a) + len(b) - shared))
     return pa.array(found, pa.bool_())
 
 
