@@ -8,8 +8,9 @@ range of their sizes.  Two trees are walked together, and a pair of nodes is lef
 when its greatest possible overlap is too small.  Pairs that remain are checked exactly.
 
 The result is groups of linked texts, so members of one group need no further pairs.
-First every class is tried against one head per shingle; that alone joins large groups
-of near copies.  The trees then look only for links between different groups.
+First, in a few turns, every class is tried against one other that it shares a rare
+shingle with; that alone joins most of a large group of near copies.  The trees then
+look only for links between different groups.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ SIMILAR = 80
 BUCKETS = 1 << 14
 LEAF = 8
 BLOCK = 2048
+TURNS = 3
 
 
 def shingle_sets(text: pa.Array) -> Iterator[np.ndarray]:
@@ -235,14 +237,21 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     # Shingles under which exactly the same classes meet need a look only once.
     mark = F.xxhash64("node")
     met = rare.groupBy("token").agg(F.min("node").alias("head"), F.max("node").alias("last"), F.count("*").alias("n_rows"), F.sum(mark.bitwiseAND(0x7FFFFFFF)).alias("mark"), F.sum(F.shiftrightunsigned(mark, 33)).alias("mark2"))
-    groups = met.where("head != last").groupBy("head", "last", "n_rows", "mark", "mark2").agg(F.min("token").alias("token"))
-    meetings = checkpointed(rare.join(groups.select("token", "head"), "token").distinct())
+    groups = met.where("head != last").groupBy("head", "last", "n_rows", "mark", "mark2").agg(F.min("token").alias("token")).select("token")
+    meetings = checkpointed(rare.join(groups, "token").distinct())
 
     signed = nodes.select("node", "n", "bits")
-    tried = meetings.where("node != head").select(F.col("node").alias("a"), F.col("head").alias("b")).distinct()
-    tried = tried.join(signed.toDF("a", "n", "bits"), "a").join(signed.toDF("b", "m", "others"), "b")
-    links = _verified(checkpointed(tried.where(_may_link("n", "bits", "m", "others")).select("a", "b")), nodes, texts)
-    grouped = meetings.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    links = None
+    grouped = meetings.withColumn("root", F.col("node"))
+    for turn in range(TURNS):
+        # One class per shingle is tried by the others, and a class tries one of those.
+        order = F.xxhash64("node", F.lit(turn))
+        heads = grouped.groupBy("token").agg(F.min(F.struct(order.alias("order"), "node", "root")).alias("head"))
+        tried = grouped.join(heads, "token").where("root != head.root").groupBy(F.col("node").alias("a")).agg(F.min("head").alias("head")).select("a", F.col("head.node").alias("b"))
+        tried = tried.join(signed.toDF("a", "n", "bits"), "a").join(signed.toDF("b", "m", "others"), "b")
+        found = _verified(checkpointed(tried.where(_may_link("n", "bits", "m", "others")).select("a", "b")), nodes, texts)
+        links = links.union(found) if links else found
+        grouped = meetings.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
 
     # Groups that still meet: large meetings are dealt over blocks, every two of which meet.
     open_ = grouped.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("members")).where("low != high")
