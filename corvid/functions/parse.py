@@ -12,14 +12,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A count cell: digits, optionally followed by a dot and more digits.
-COUNT_PATTERN = r"^[0-9]+(\.[0-9]+)?$"
+COUNT_PATTERN = r"^[0-9]+(\.[0-9]+)?\z"
 # A rating label: an optionally signed decimal number.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # A month key: four digits, a hyphen and a month number 01 to 12.
-MONTH_PATTERN = r"^[0-9]{4}-(0[1-9]|1[0-2])$"
+MONTH_PATTERN = r"^[0-9]{4}-(0[1-9]|1[0-2])\z"
 # A publishing time written as M/d/yyyy H:mm.
-PUBLISHED_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}$"
-PUBLISHED_FORMAT = "M/d/yyyy H:mm"
+PUBLISHED_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -42,7 +41,8 @@ def whole_number_text(c: Column | str) -> Column:
 def decimal_label(c: Column | str) -> Column:
     """Rating text read as a decimal number and truncated toward zero to an int."""
     t = F.trim(_col(c))
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("decimal(38,9)").try_cast("int"))
+    whole = F.regexp_extract(t, "^[+-]?[0-9]+", 0)
+    return F.when(t.rlike(DECIMAL_PATTERN), F.when(whole == "", 0).otherwise(whole.try_cast("int")))
 
 
 def is_month_text(c: Column | str) -> Column:
@@ -63,5 +63,7 @@ def published_time(c: Column | str) -> Column:
     minute 60) give null, as does any other text.
     """
     col = _col(c)
-    parsed = F.try_to_timestamp(col, F.lit(PUBLISHED_FORMAT)).cast("timestamp_ntz")
+    part = F.split(col, "[/ :]")
+    month, day, year, hour, minute = (F.get(part, F.lit(i)).try_cast("int") for i in range(5))
+    parsed = F.try_make_timestamp_ntz(year, month, day, hour, minute, F.lit(0).cast("decimal(16,6)"))
     return F.when(col.rlike(PUBLISHED_PATTERN), parsed)

@@ -18,16 +18,17 @@ from corvid.operators import features as FE
 from corvid.operators.metrics import silhouette
 
 
+TRAINING_PARTITIONS = 32
+
+
 def training_rows(df: DataFrame) -> DataFrame:
-    """Training rows spread over at least the session's default parallelism
-    and persisted (memory, spilling to disk) for the several passes a fit
-    makes.  Inputs that already have more partitions are left as they are."""
+    """Training rows dealt by their values over a fixed number of partitions, in order,
+    and persisted for the several passes a fit makes.  Seeded fits then give the same
+    model whatever the input's partitions and the session's cores."""
     from pyspark import StorageLevel
 
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    keys = [name for name, kind in df.dtypes if kind != "vector"]
+    return df.repartition(TRAINING_PARTITIONS, *keys).sortWithinPartitions(*keys).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def fit_label_classifier(train: DataFrame, label: str, feature_cols: Sequence[str], estimator, scale: bool):

@@ -36,8 +36,14 @@ def fit_als(train: DataFrame, user: str = "u", item: str = "i", rating: str = "r
     return als.fit(train)
 
 
-def top_n(recs: DataFrame, owner: str, other: str, n_col: str = "recommendations") -> DataFrame:
-    """Flatten ``recommendFor*`` output into ``(owner, rank, other, score)`` rows."""
-    flat = recs.select(owner, F.posexplode(n_col).alias("__pos", "__r"))
+SPARE = 20
+"""How many more recommendations to ask for, so that ties at the last place are seen."""
+
+
+def top_n(recs: DataFrame, owner: str, other: str, n: int, n_col: str = "recommendations") -> DataFrame:
+    """Flatten ``recommendFor*`` output into the first ``n`` ``(owner, rank, other, score)``
+    rows by score, equal scores by ``other`` (dense indexes follow the ids' order)."""
+    order = F.array_sort(F.transform(n_col, lambda r: F.struct((-r["rating"]).alias("score"), r[other].alias("other"))))
+    flat = recs.select(owner, F.posexplode(F.slice(order, 1, n)).alias("__pos", "__r"))
     return flat.select(owner, (F.col("__pos") + 1).cast("int").alias("rank"),
-                       F.col(f"__r.{other}").alias(other), F.col("__r.rating").cast("double").alias("score"))
+                       F.col("__r.other").alias(other), (-F.col("__r.score")).cast("double").alias("score"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from corvid.functions.text import pair_line, space_pieces, word_count
 from corvid.operators.relational import explode_tokens, map_to_pairs, ordered_position, take_first, top_k
-from corvid.runtime import read_table, work_path
+from corvid.runtime import read_table, state_path
 from corvid.sources.files import text_sink
 
 
@@ -136,7 +136,7 @@ def chat_word_count_text_export(spark: SparkSession, base: str, path: str | None
     (replacing it) and return the lines read back."""
     counts = word_counts(chat_lines(spark, base, ["value"]))
     lines = counts.select(F.col("word"), pair_line("word", "count").alias("line"))
-    out = path or work_path(spark, "word-count-lines")
+    out = path or state_path(spark, "word-count-lines", base)
     text_sink(lines.orderBy("word").select("line"), out)
     return spark.read.text(out).withColumnRenamed("value", "line")
 

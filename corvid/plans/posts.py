@@ -20,7 +20,7 @@ from corvid.functions.parse import number_text, whole_number_text
 from corvid.functions.split import hash_split_label
 from corvid.functions.text import delimited_field
 from corvid.operators.relational import top_k
-from corvid.runtime import read_table, work_path
+from corvid.runtime import read_table, state_path
 from corvid.sources.files import as_text_columns, csv_scan_strings, csv_sink_overwrite
 
 COUNT_COLUMNS = [
@@ -188,7 +188,7 @@ def popular_posts_report(spark: SparkSession, base: str, threshold: int = 3000,
     """Save the whole post table as headerless text CSV (replacing the folder),
     read it back with every column as text, and list rows whose reaction
     count exceeds ``threshold``."""
-    out = path or work_path(spark, "posts-csv")
+    out = path or state_path(spark, "posts-csv", base)
     csv_sink_overwrite(as_text_columns(posts(spark, base)), out, header=False)
     text = csv_scan_strings(spark, out, columns=POST_COLUMNS, header=False)
     reactions = whole_number_text("num_reactions")

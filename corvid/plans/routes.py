@@ -8,7 +8,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from corvid.operators import graph as G
 from corvid.operators.relational import add_constants, group_count_having
-from corvid.runtime import read_table, work_path
+from corvid.runtime import read_table, state_path
 from corvid.sources.files import csv_export_single, csv_scan_inferred
 
 # Map colours of the busy-route report: source end, destination end.
@@ -45,7 +45,7 @@ def busy_routes_export(spark: SparkSession, base: str, threshold: int = 5, path:
     back from the file."""
     _, edges = route_graph(spark, base)
     report = busy_routes(edges, threshold)
-    out = path or work_path(spark, "busy-routes")
+    out = path or state_path(spark, "busy-routes", base)
     csv_export_single(report, out, [F.col("count").desc(), F.col("src").asc_nulls_first(), F.col("dst").asc_nulls_first()])
     return csv_scan_inferred(spark, out, schema=BUSY_ROUTES_SCHEMA)
 

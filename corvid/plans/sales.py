@@ -3,7 +3,6 @@ series, holdout splits, differences and forecasts."""
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -215,7 +214,7 @@ ADF_SCHEMA = ("series_id string, n int, lags int, statistic double, p_value doub
 def _adf_group(pdf):
     import pandas as pd
 
-    from corvid.operators.arima import adf_test
+    from corvid.operators.adf import adf_test
 
     pdf = pdf.sort_values("t")
     values = pdf["sales"].dropna().to_numpy(dtype=float)
@@ -227,66 +226,3 @@ def sales_adf_test(spark: SparkSession, base: str) -> DataFrame:
     """Augmented Dickey-Fuller test (constant and trend) per prepared series."""
     prepared = prepared_series(spark, base).select(KEY, "t", "sales")
     return prepared.groupBy(KEY).applyInPandas(_adf_group, ADF_SCHEMA)
-
-
-ARIMA_SCHEMA = ("series_id string, status string, p int, d int, q int, sp int, sd int, sq int, period int, "
-                "ar array<double>, ma array<double>, sar array<double>, sma array<double>, "
-                "sigma2 double, aic double, n_train int, n_fits int")
-
-
-def _arima_group(pdf):
-    import pandas as pd
-
-    from corvid.operators.arima import auto_arima
-
-    pdf = pdf.sort_values("t")
-    train = pdf[pdf["segment"] == "train"]["sales"].to_numpy(dtype=float)
-    r = auto_arima(train)
-    row = {"series_id": pdf["series_id"].iloc[0], "status": r["status"], "d": 1, "sd": 1, "period": 12,
-           "n_train": int(len(train)), "n_fits": int(r["n_fits"]), "sigma2": r["sigma2"], "aic": r["aic"]}
-    if r["order"] is not None:
-        p, q, P, Q = r["order"]
-        th = list(map(float, r["theta"]))
-        row.update(p=p, q=q, sp=P, sq=Q, ar=th[:p], ma=th[p:p + q], sar=th[p + q:p + q + P], sma=th[p + q + P:])
-    else:
-        row.update(p=None, q=None, sp=None, sq=None, ar=None, ma=None, sar=None, sma=None)
-    return pd.DataFrame([row])
-
-
-def sales_auto_arima(spark: SparkSession, base: str) -> DataFrame:
-    """Stepwise seasonal ARIMA (d = 1, D = 1, period 12) per series on its
-    training months: chosen orders, coefficients, noise variance and AIC, or
-    a status (too_short, constant, no_fit) for series that cannot be fitted."""
-    split = TS.holdout_split(prepared_series(spark, base), KEY).select(KEY, "t", "sales", "segment")
-    return split.groupBy(KEY).applyInPandas(_arima_group, ARIMA_SCHEMA)
-
-
-FORECAST_SCHEMA = "series_id string, step int, month date, forecast double"
-
-
-def _forecast_group(pdf):
-    import pandas as pd
-
-    from corvid.operators.arima import auto_arima, forecast
-
-    pdf = pdf.sort_values("t")
-    train = pdf[pdf["segment"] == "train"]
-    test = pdf[pdf["segment"] == "test"]
-    empty = pd.DataFrame({"series_id": pd.Series([], dtype=object), "step": pd.Series([], dtype="int32"),
-                          "month": pd.Series([], dtype=object), "forecast": pd.Series([], dtype=float)})
-    r = auto_arima(train["sales"].to_numpy(dtype=float))
-    if r["status"] != "ok" or len(test) == 0:
-        return empty
-    fc = forecast(r["y"], r["order"], r["theta"], len(test))
-    if not all(map(math.isfinite, fc)):
-        return empty
-    return pd.DataFrame({"series_id": test["series_id"].to_numpy(), "step": range(1, len(test) + 1),
-                         "month": test["month"].to_numpy(), "forecast": fc})
-
-
-def sales_forecast(spark: SparkSession, base: str) -> DataFrame:
-    """Point forecasts of every test month from each series' stepwise
-    seasonal ARIMA fitted on its training months; series without a model
-    (see ``sales_auto_arima`` for their status) give no rows."""
-    split = TS.holdout_split(prepared_series(spark, base), KEY).select(KEY, "t", "month", "sales", "segment")
-    return split.groupBy(KEY).applyInPandas(_forecast_group, FORECAST_SCHEMA)

@@ -7,14 +7,13 @@ input has been processed.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from corvid.functions.parse import COUNT_PATTERN, published_time, whole_number_text
 from corvid.plans.posts import COUNT_COLUMNS
-from corvid.runtime import work_path
+from corvid.runtime import read_if_there, state_path, work_path
 from corvid.streaming import streams as S
 from corvid.streaming.upsert import read_current, upsert_stream
 
@@ -33,30 +32,36 @@ POSTS_SCHEMA = StructType(
 POST_TYPES = ["photo", "video", "status", "link", "event"]
 
 
+def _stream_path(base: str, table: str) -> str:
+    """A pattern that matches the table whether it is one file or a folder of files."""
+    return f"{base.rstrip('/')}/{table}.parque[t]"
+
+
 def _chat_stream(spark: SparkSession, base: str) -> DataFrame:
-    return S.file_stream(spark, base, CHAT_SCHEMA, "parquet", files_per_trigger=1, glob="chat_feed.parquet")
+    return S.file_stream(spark, _stream_path(base, "chat_feed"), CHAT_SCHEMA, "parquet", files_per_trigger=1)
 
 
-def _run(spark: SparkSession, result: DataFrame, label: str, mode: str = "complete") -> DataFrame:
-    root = work_path(spark, label)
+def _run(spark: SparkSession, result: DataFrame, root: str, mode: str = "complete") -> DataFrame:
+    """Run a stream with its checkpoint and result under ``root``; a later run with the
+    same ``root`` resumes and reads only new files."""
     S.run_to_table(result, f"{root}/result", f"{root}/checkpoint", mode)
-    return spark.read.parquet(f"{root}/result")
+    return spark.read.parquet(f"{root}/result").drop("batch")
 
 
-def chat_word_counts_stream(spark: SparkSession, base: str) -> DataFrame:
+def chat_word_counts_stream(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
     """Running count of every word over the chat feed read as a stream."""
-    return _run(spark, S.word_counts(_chat_stream(spark, base)), "chat-word-counts")
+    return _run(spark, S.word_counts(_chat_stream(spark, base)), state or state_path(spark, "chat-word-counts", base))
 
 
-def chat_sliding_word_counts(spark: SparkSession, base: str) -> DataFrame:
+def chat_sliding_word_counts(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
     """Word counts in 10-second event-time windows sliding every 5 seconds."""
-    return _run(spark, S.sliding_word_counts(_chat_stream(spark, base), "sent_at"), "chat-sliding-counts")
+    return _run(spark, S.sliding_word_counts(_chat_stream(spark, base), "sent_at"), state or state_path(spark, "chat-sliding-counts", base))
 
 
-def chat_arrival_stamp(spark: SparkSession, base: str) -> DataFrame:
+def chat_arrival_stamp(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
     """Every chat line with the processing time of the micro-batch that read it."""
     stamped = S.arrival_stamp(_chat_stream(spark, base).select("line_id", "sent_at", "value"))
-    return _run(spark, stamped, "chat-arrival", mode="append")
+    return _run(spark, stamped, state or state_path(spark, "chat-arrival", base), mode="append")
 
 
 # ------------------------------------------------------------ landed posts
@@ -106,16 +111,11 @@ def ingest_landed_posts(landed: DataFrame, clean_path: str, quarantine_path: str
     try:
         good = clean_rows(checked).dropDuplicates(["status_id", "ingested_at"])
         bad = checked.where(F.col("reason").isNotNull()).select(*landed.columns, "reason").distinct()
-        try:
-            existing = spark.read.parquet(clean_path).select("status_id", "ingested_at")
-            good = good.join(existing, ["status_id", "ingested_at"], "left_anti")
-        except AnalysisException:
-            pass
-        try:
-            seen = spark.read.parquet(quarantine_path)
+        existing, seen = read_if_there(spark, clean_path), read_if_there(spark, quarantine_path)
+        if existing is not None:
+            good = good.join(existing.select("status_id", "ingested_at"), ["status_id", "ingested_at"], "left_anti")
+        if seen is not None:
             bad = bad.exceptAll(seen.select(bad.columns))
-        except AnalysisException:
-            pass
         good.write.mode("append").parquet(clean_path)
         bad.write.mode("append").parquet(quarantine_path)
     finally:
@@ -127,7 +127,7 @@ def posts_landing_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Load the landed post file (declared schema) into the clean posts table,
     quarantining rows that fail validation."""
     landed = spark.read.schema(POSTS_SCHEMA).parquet(f"{base.rstrip('/')}/posts.parquet")
-    root = work_path(spark, "posts-ingest")
+    root = state_path(spark, "posts-ingest", base)
     return ingest_landed_posts(landed, f"{root}/clean", f"{root}/quarantine")
 
 
@@ -157,8 +157,8 @@ FROM posts WHERE {_ingest_sql_where(True)}
 def posts_latest_upsert(spark: SparkSession, base: str, files_per_batch: int = 1) -> DataFrame:
     """Merge good landed rows, batch by batch, into a table keyed by
     status_id holding each post's newest delivery and its delivery count."""
-    landed = S.file_stream(spark, base, POSTS_SCHEMA, "parquet", files_per_batch, glob="posts.parquet")
-    return latest_posts_from_stream(spark, landed)
+    landed = S.file_stream(spark, _stream_path(base, "posts"), POSTS_SCHEMA, "parquet", files_per_batch)
+    return latest_posts_from_stream(spark, landed, state_path(spark, "posts-latest", base))
 
 
 UPSERT_COLUMNS = ["page_id", "status_type", "published_at", *COUNT_COLUMNS]

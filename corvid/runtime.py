@@ -8,10 +8,12 @@ without that setting gets a private temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -59,13 +61,21 @@ def work_path(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str | None:
-    """The local file-system form of ``path`` when it is one, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
+def state_path(spark: SparkSession, label: str, source: str) -> str:
+    """The folder under the shared folder that a job keeps for one input: a later run
+    resumes from it or replaces its export."""
+    return f"{shared_dir(spark)}/{label}-{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:12]}"
+
+
+def read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing is there.  A table that cannot
+    be read is an error, not a missing one."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
-    return path if os.path.isabs(path) else os.path.abspath(path)
 
 
 def checkpointed(df: DataFrame) -> DataFrame:

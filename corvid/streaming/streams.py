@@ -63,11 +63,11 @@ def run_to_table(result: DataFrame, output: str, checkpoint: str, mode: str = "c
 
     ``complete``: after every micro-batch the whole result table replaces the
     Parquet folder at ``output``.  ``append``: each micro-batch's new rows are
-    appended.  Progress is kept in ``checkpoint``, so a rerun resumes where
+    written to a ``batch=<id>`` folder of their own, so a replayed batch replaces itself.  Progress is kept in ``checkpoint``, so a rerun resumes where
     the last one stopped.
     """
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite" if mode == "complete" else "append").parquet(output)
+        batch.write.mode("overwrite").parquet(output if mode == "complete" else f"{output}/batch={batch_id}")
 
     q = (result.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
          .foreachBatch(publish).trigger(availableNow=True).start())

@@ -1,34 +1,25 @@
 """Keep one current row per key by merging arrival batches into a versioned table.
 
-The table lives in a folder of immutable versions ``v=<batch id>``; a merge
-reads the newest committed version, merges the batch, writes version
-``batch id`` and then records the commit.  Rewriting a version is
-deterministic, so replaying a batch changes nothing, and a stream checkpoint
-resumes from the last merged batch.  Each post keeps the set of arrival times
+The table lives in a folder of immutable versions ``v=<number>``; a merge reads the
+newest committed version, merges the batch, writes the next version and then records
+the commit.  No batch is ever skipped, so a new stream may feed an existing table.  Each
+key keeps the set of arrival times
 it has seen, so merging the same delivery twice is also a no-op and the
 result does not depend on batch order or size.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-def _commits(spark: SparkSession, table: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{table}/_commits")
-    except AnalysisException:
-        return None
+from corvid.runtime import read_if_there
 
 
 def latest_version(spark: SparkSession, table: str) -> int | None:
     """Newest committed version id, or None for a new table."""
-    commits = _commits(spark, table)
-    if commits is None:
-        return None
-    return commits.agg(F.max("version")).first()[0]
+    commits = read_if_there(spark, f"{table}/_commits")
+    return None if commits is None else commits.agg(F.max("version")).first()[0]
 
 
 def read_current(spark: SparkSession, table: str) -> DataFrame | None:
@@ -36,13 +27,12 @@ def read_current(spark: SparkSession, table: str) -> DataFrame | None:
     return None if v is None else spark.read.parquet(f"{table}/v={v}")
 
 
-def merge_latest(batch: DataFrame, table: str, batch_id: int, key: str, order: str, columns: list[str]) -> None:
+def merge_latest(batch: DataFrame, table: str, key: str, order: str, columns: list[str]) -> None:
     """Merge ``batch`` into the table: per ``key``, the row with the greatest
     ``order`` wins, and ``delivered`` collects the distinct ``order`` values."""
     spark = batch.sparkSession
     last = latest_version(spark, table)
-    if last is not None and last >= batch_id:
-        return
+    version = 0 if last is None else last + 1
     incoming = batch.select(key, *columns, order, F.array(F.col(order)).alias("delivered"))
     current = None if last is None else spark.read.parquet(f"{table}/v={last}")
     merged_in = incoming if current is None else current.select(incoming.columns).unionByName(incoming)
@@ -50,15 +40,15 @@ def merge_latest(batch: DataFrame, table: str, batch_id: int, key: str, order: s
         F.max_by(F.struct(*columns), order).alias("r"), F.max(order).alias(order),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("delivered")))).alias("delivered"))
     out = merged.select(key, *[F.col(f"r.{c}").alias(c) for c in columns], order, "delivered")
-    out.write.mode("overwrite").parquet(f"{table}/v={batch_id}")
-    spark.createDataFrame([(batch_id,)], "version long").write.mode("append").parquet(f"{table}/_commits")
+    out.write.mode("overwrite").parquet(f"{table}/v={version}")
+    spark.createDataFrame([(version,)], "version long").write.mode("append").parquet(f"{table}/_commits")
 
 
 def upsert_stream(arrivals: DataFrame, table: str, checkpoint: str, key: str, order: str, columns: list[str],
                   timeout_s: float | None = None) -> None:
     """Merge every micro-batch of a streaming DataFrame into the table."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(batch, table, batch_id, key, order, columns)
+        merge_latest(batch, table, key, order, columns)
 
     q = (arrivals.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
          .trigger(availableNow=True).start())

@@ -7,53 +7,55 @@ from pyspark.sql import functions as F
 
 from corvid.operators import graph as G
 
-# A made-up six-person graph for the test.
-PEOPLE = [("Alice", 34), ("Jacob", 36), ("Roy", 29), ("Emily", 32), ("Sheldon", 35), ("Ryan", 40)]
-LINKS = [("Sheldon", "Alice"), ("Ryan", "Alice"), ("Alice", "Jacob"), ("Alice", "Emily"),
-         ("Alice", "Roy"), ("Emily", "Jacob"), ("Jacob", "Roy")]
+# Made up for the test: ferry piers with their berths, and the crossings between them.
+PIERS = [("ash", 3), ("birch", 1), ("cedar", 7), ("elm", 2), ("fir", 5)]
+CROSSINGS = [("ash", "birch"), ("birch", "cedar"), ("cedar", "birch"), ("cedar", "elm"), ("elm", "fir"),
+             ("ash", "fir"), ("fir", "elm"), ("birch", "elm"), ("birch", "elm")]
 
 
 @pytest.fixture
-def people(spark):
-    v = spark.createDataFrame(PEOPLE, "id string, age long")
-    e = spark.createDataFrame([(s, d, "friend") for s, d in LINKS], "src string, dst string, relation string")
+def ferries(spark):
+    v = spark.createDataFrame(PIERS, "id string, berths long")
+    e = spark.createDataFrame([(s, d, "daily") for s, d in CROSSINGS], "src string, dst string, relation string")
     return v, e
 
 
-def test_pagerank_hand_worked(people):
-    v, e = people
+def _power_iteration(rounds, reset):
+    out = {p: sum(s == p for s, _ in CROSSINGS) for p, _ in PIERS}
+    rank = {p: 1.0 for p, _ in PIERS}
+    for _ in range(rounds):
+        rank = {p: reset + (1 - reset) * sum(rank[s] / out[s] for s, d in CROSSINGS if d == p) for p in rank}
+    scale = len(rank) / sum(rank.values())
+    return {p: x * scale for p, x in rank.items()}
+
+
+def test_pagerank_matches_power_iteration(ferries):
+    v, e = ferries
     got = {r["id"]: r["pagerank"] for r in G.pagerank(v, e, 0.15, 5).collect()}
-    expected = {"Roy": 1.9090, "Jacob": 1.3728, "Alice": 1.1352, "Emily": 0.7421, "Ryan": 0.4204, "Sheldon": 0.4204}
-    for k, x in expected.items():
-        assert got[k] == pytest.approx(x, abs=1e-4)
-
-
-def test_size_degrees_and_motif(people):
-    v, e = people
-    assert G.graph_size(v, e).first().asDict() == {"n_vertices": 6, "n_edges": 7}
-    assert {r["id"]: r["in_degree"] for r in G.in_degrees(e).collect()} == {"Alice": 2, "Jacob": 2, "Roy": 2, "Emily": 1}
-    assert G.motif_triplets(v, e).count() == 7
-    assert G.incident_edge_counts(e, "Alice").count() == 5
-
-
-def test_scc_acyclic_and_cyclic(spark, people):
-    v, e = people
-    acyclic = {r["id"]: r["component"] for r in G.strongly_connected_components(v, e).collect()}
-    assert all(acyclic[k] == k for k in acyclic) and len(acyclic) == 6
-    cyc = e.unionByName(spark.createDataFrame([("Roy", "Alice", "friend")], e.schema))
-    got = {r["id"]: r["component"] for r in G.strongly_connected_components(v, cyc).collect()}
-    assert {k for k, c in got.items() if c == "Alice"} == {"Alice", "Emily", "Jacob", "Roy"}
-    assert got["Ryan"] == "Ryan" and got["Sheldon"] == "Sheldon"
-
-
-def test_bfs_returns_only_shortest(people):
-    v, e = people
-    rows = G.bfs_shortest_paths(v, e, F.col("id") == "Alice", F.col("id") == "Jacob", 2).collect()
-    assert [r["path"] for r in rows] == [["Alice", "Jacob"]]
-    none = G.bfs_shortest_paths(v, e, F.col("id") == "Roy", F.col("id") == "Alice", 2)
-    assert none.count() == 0
-    same = G.bfs_shortest_paths(v, e, F.col("id") == "Roy", F.col("age") == 29, 2).collect()
-    assert [(r["hops"], r["path"]) for r in same] == [(0, ["Roy"])]
+    assert got == pytest.approx(_power_iteration(5, 0.15), abs=1e-9)
+
+
+def test_size_degrees_and_motif(ferries):
+    v, e = ferries
+    assert G.graph_size(v, e).first().asDict() == {"n_vertices": 5, "n_edges": 9}
+    assert {r["id"]: r["in_degree"] for r in G.in_degrees(e).collect()} == {"birch": 2, "cedar": 1, "elm": 4, "fir": 2}
+    assert G.motif_triplets(v, e).count() == 9
+    assert G.incident_edge_counts(e, "cedar").count() == 3
+
+
+def test_scc_finds_two_loops(ferries):
+    v, e = ferries
+    got = {r["id"]: r["component"] for r in G.strongly_connected_components(v, e).collect()}
+    assert got == {"ash": "ash", "birch": "birch", "cedar": "birch", "elm": "elm", "fir": "elm"}
+
+
+def test_bfs_returns_only_shortest(ferries):
+    v, e = ferries
+    rows = G.bfs_shortest_paths(v, e, F.col("id") == "ash", F.col("id") == "cedar", 3).collect()
+    assert [r["path"] for r in rows] == [["ash", "birch", "cedar"]]
+    assert G.bfs_shortest_paths(v, e, F.col("id") == "elm", F.col("id") == "ash", 3).count() == 0
+    same = G.bfs_shortest_paths(v, e, F.col("id") == "fir", F.col("berths") == 5, 2).collect()
+    assert [(r["hops"], r["path"]) for r in same] == [(0, ["fir"])]
 
 
 def _brute_scc(n, edges):

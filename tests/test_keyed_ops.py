@@ -1,4 +1,4 @@
-"""Key/value operators and pair joins on the hand-worked keyed bag."""
+"""Key/value operators and pair joins on hand-worked rows."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,10 +7,13 @@ from corvid.operators import keyed as K
 from corvid.operators.relational import ordered_position, pair_join
 
 
+# Made up for the test: parcels weighed at three depots, one weight missing.
+WEIGHTS = [("north", 12, 5), ("south", 7, 1), ("north", 4, 2), ("quay", None, 3), ("north", 12, 4), ("quay", 30, 6)]
+
+
 @pytest.fixture
 def bag(spark):
-    rows = [("a", 1, 0), ("b", 2, 1), ("c", 3, 2), ("a", 1, 3), ("b", 2, 4)]
-    return spark.createDataFrame(rows, "key string, value long, seq long")
+    return spark.createDataFrame(WEIGHTS, "key string, value long, seq long")
 
 
 def as_dict(df, k, v):
@@ -18,19 +21,20 @@ def as_dict(df, k, v):
 
 
 def test_reductions(bag):
-    assert as_dict(K.reduce_by_key(bag, "key", "value"), "key", "value") == {"a": 2, "b": 4, "c": 3}
-    agg = {r["key"]: (r["sum"], r["count"]) for r in K.aggregate_by_key(bag, "key", "value").collect()}
-    assert agg == {"a": (2, 2), "b": (4, 2), "c": (3, 1)}
-    assert as_dict(K.fold_by_key(bag, "key", "value"), "key", "value") == {"a": 2, "b": 4, "c": 3}
-    assert as_dict(K.combine_by_key(bag, "key", "value"), "key", "values") == {"a": [1, 1], "b": [2, 2], "c": [3]}
-    assert as_dict(K.group_by_key(bag, "key", "value"), "key", "size") == {"a": 2, "b": 2, "c": 1}
-    assert as_dict(K.count_by_key(bag, "key"), "key", "count") == {"a": 2, "b": 2, "c": 1}
-    by_value = {(r["key"], r["value"]): r["count"] for r in K.count_by_value(bag.drop("seq")).collect()}
-    assert by_value == {("a", 1): 2, ("b", 2): 2, ("c", 3): 1}
-    assert as_dict(K.last_value_by_key(bag, "key", "value", ["seq"]), "key", "value") == {"a": 1, "b": 2, "c": 3}
-    assert [r["value"] for r in K.lookup_key(bag, "key", "a", "value").collect()] == [1, 1]
-    mm = K.record_min_max(bag, "key", "value").first()
-    assert (mm["min_key"], mm["min_value"], mm["max_key"], mm["max_value"]) == ("a", 1, "c", 3)
+    totals = {"north": 28, "south": 7, "quay": 30}
+    assert as_dict(K.reduce_by_key(bag, "key", "value"), "key", "value") == totals
+    assert as_dict(K.fold_by_key(bag, "key", "value"), "key", "value") == totals
+    assert {r["key"]: r["sum"] for r in K.aggregate_by_key(bag, "key", "value").collect()} == totals
+    assert as_dict(K.count_by_key(bag, "key"), "key", "count") == {"north": 3, "south": 1, "quay": 2}
+    weighed = bag.where("value is not null")
+    assert {k: sorted(v) for k, v in as_dict(K.combine_by_key(weighed, "key", "value"), "key", "values").items()} == {"north": [4, 12, 12], "south": [7], "quay": [30]}
+    assert as_dict(K.group_by_key(weighed, "key", "value"), "key", "size") == {"north": 3, "south": 1, "quay": 1}
+    by_value = {(r["key"], r["value"]): r["count"] for r in K.count_by_value(weighed.drop("seq")).collect()}
+    assert by_value == {("north", 12): 2, ("north", 4): 1, ("south", 7): 1, ("quay", 30): 1}
+    assert as_dict(K.last_value_by_key(weighed, "key", "value", ["seq"]), "key", "value") == {"north": 12, "south": 7, "quay": 30}
+    assert sorted(r["value"] for r in K.lookup_key(bag, "key", "north", "value").collect()) == [4, 12, 12]
+    extremes = K.record_min_max(weighed, "key", "value").first()
+    assert tuple(extremes[x] for x in ("min_key", "min_value", "max_key", "max_value")) == ("north", 4, "south", 7)
 
 
 def test_fold_gives_zero_for_all_null_key(spark):
@@ -39,14 +43,14 @@ def test_fold_gives_zero_for_all_null_key(spark):
 
 
 def test_pair_joins(spark):
-    left = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3), (None, 9)], "key string, value long")
-    right = spark.createDataFrame([("a", 1), ("b", 2), ("a", 1), ("b", 2), (None, 7)], "key string, value long")
+    left = spark.createDataFrame([("north", 1), ("north", 2), ("mill", 5), (None, 8)], "key string, value long")
+    right = spark.createDataFrame([("north", 40), ("quay", 50), (None, 60), (None, 61), ("north", None)], "key string, value long")
     inner = pair_join(left, right)
     assert inner.columns == ["key", "value_left", "value_right"]
-    assert inner.count() == 5  # four matches plus the null keys meeting
-    assert pair_join(left, right, how="left").count() == 6
-    assert pair_join(left, right, how="left").where(F.col("value_right").isNull()).count() == 1
-    assert pair_join(left, right, how="right").count() == 5
+    assert inner.count() == 6  # two by two for north, and the null keys meet
+    assert pair_join(left, right, how="left").count() == 7
+    assert pair_join(left, right, how="left").where("key = 'mill' and value_right is null").count() == 1
+    assert pair_join(left, right, how="right").where("key = 'quay' and value_left is null").count() == 1
 
 
 def test_ordered_position_descending_whole_record(spark):

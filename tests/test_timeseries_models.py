@@ -1,12 +1,11 @@
-"""ADF test and seasonal ARIMA: planted signals and a direct least-squares check."""
+"""ADF test: planted signals and a direct least-squares check."""
 
 import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
-from corvid.operators import arima as A
+from corvid.operators import adf as A
 from corvid.plans import sales
 
 
@@ -36,38 +35,17 @@ def test_pvalue_table_edges():
     assert A.df_pvalue(-3.45, 100) == pytest.approx(0.05)
 
 
-def test_arima_continues_seasonal_pattern_and_reports_short_series():
-    t = np.arange(96)
-    rng = np.random.default_rng(3)
-    y = 100 + 0.5 * t + 10 * np.sin(2 * np.pi * t / 12) + rng.normal(scale=0.5, size=96)
-    r = A.auto_arima(y[:84])
-    assert r["status"] == "ok"
-    fc = A.forecast(r["y"], r["order"], r["theta"], 12)
-    assert np.max(np.abs(fc - y[84:])) < 5
-    assert A.auto_arima(np.arange(5.0))["status"] == "too_short"
-    assert A.auto_arima(np.full(60, 3.0))["status"] == "constant"
+def test_lag_count_is_an_exact_cube_root():
+    assert A.adf_test(np.random.default_rng(1).normal(size=65))["lags"] == 4
 
 
-def test_arima_recovers_ar1_coefficient():
-    rng = np.random.default_rng(11)
-    w = np.zeros(400)
-    for i in range(1, 400):
-        w[i] = 0.6 * w[i - 1] + rng.normal()
-    fit = A.fit_css(w, (1, 0, 0, 0), 12)
-    assert fit[0][0] == pytest.approx(0.6, abs=0.08)
+def test_exact_line_is_tested_without_a_statistic():
+    found = A.adf_test(np.arange(60.0))
+    assert found["status"] == "ok" and found["statistic"] is None
 
 
 def test_sales_jobs_run_per_series(spark, small):
     adf = sales.sales_adf_test(spark, small)
     n_series = sales.prepared_series(spark, small).select("series_id").distinct().count()
     assert adf.count() == n_series
-    assert adf.where("status = 'ok' AND statistic IS NULL").count() == 0
-    models = sales.sales_auto_arima(spark, small)
-    assert models.count() == n_series
-    fc = sales.sales_forecast(spark, small)
-    ok = [r["series_id"] for r in models.where("status = 'ok'").collect()]
-    if ok:
-        steps = fc.groupBy("series_id").agg(F.min("step").alias("lo"), F.max("step").alias("hi"),
-                                            F.count("*").alias("n")).collect()
-        assert all(r["lo"] == 1 and r["hi"] == r["n"] for r in steps)
-        assert all(math.isfinite(r["forecast"]) for r in fc.collect())
+    assert {r["status"] for r in adf.select("status").distinct().collect()} <= {"ok", "too_short", "constant"}
