@@ -80,3 +80,25 @@ def test_watermarked_windows_are_final_counts(spark, small, tmp_path):
     assert got and len(got) < len(full) + 1
     # Timestamps differ in type (zone-less vs session zone UTC), not in value.
     assert all(full.get(k) == v for k, v in got.items())
+
+
+def test_stream_job_reads_a_folder_table_and_resumes(spark, tmp_path):
+    from corvid.plans import streams as jobs
+
+    base, state = str(tmp_path / "tables"), str(tmp_path / "state")
+    lines = spark.createDataFrame([(1, None, "c", "s", "oak elm"), (2, None, "c", "s", "oak")], jobs.CHAT_SCHEMA)
+    lines.repartition(2).write.parquet(f"{base}/chat_feed.parquet")
+    count = lambda: {r["word"]: r["count"] for r in jobs.chat_word_counts_stream(spark, base, state).collect()}
+    assert count() == {"oak": 2, "elm": 1}
+    assert count() == {"oak": 2, "elm": 1}
+    lines.limit(1).write.mode("append").parquet(f"{base}/chat_feed.parquet")
+    assert sum(count().values()) in (4, 5)
+
+
+def test_merge_takes_a_new_stream_on_an_existing_table(spark, tmp_path):
+    from corvid.streaming.upsert import merge_latest, read_current
+
+    table = str(tmp_path / "table")
+    for key, at in (("a", 1), ("b", 1), ("a", 2), ("a", 2)):
+        merge_latest(spark.createDataFrame([(key, at, at * 10)], "k string, at long, v long"), table, "k", "at", ["v"])
+    assert {r["k"]: (r["v"], r["delivered"]) for r in read_current(spark, table).collect()} == {"a": (20, [1, 2]), "b": (10, [1])}
