@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
@@ -34,6 +34,8 @@ BUCKETS = 1 << 14
 LEAF = 8
 BLOCK = 2048
 TURNS = 3
+EARLY = 16
+"""Shingles kept with a class to tell where it first meets another."""
 
 
 def shingle_sets(text: pa.Array) -> Iterator[np.ndarray]:
@@ -69,8 +71,8 @@ def _loads(texts: DataFrame) -> np.ndarray:
 
 
 def _bitmap(found: np.ndarray) -> bytes:
-    """One bit per shingle in a bitmap of two to four bits a shingle."""
-    size = max(64, 1 << int(2 * len(found) - 1).bit_length())
+    """One bit per shingle in a bitmap of eight to sixteen bits a shingle."""
+    size = max(64, 1 << int(8 * len(found) - 1).bit_length())
     bits = np.zeros(size, np.uint8)
     bits[(found % np.uint64(size)).astype(np.int64)] = 1
     return np.packbits(bits, bitorder="little").tobytes()
@@ -154,9 +156,20 @@ class _Tree:
 
 def _tree_candidates(members: DataFrame) -> DataFrame:
     """Possible links between different groups among the classes under each key.
-    ``members``: ``key``, ``node``, ``root``, ``n`` and ``bits``."""
+    ``members``: ``key``, ``token``, ``own``, ``other``, ``node``, ``root``, ``early``,
+    ``n`` and ``bits``.
+
+    Two classes may meet under many shingles and in several blocks.  They are reported
+    where both first meet, as far as their ``early`` shingles show it."""
+
+    def first_meeting(a: dict, b: dict) -> bool:
+        if a["own"] == b["own"] != a["other"]:  # these two also meet in their own block
+            return False
+        return min(a["early"] & b["early"], default=a["token"]) >= a["token"]
 
     def search(groups: list[dict]) -> tuple[list[int], list[int]]:
+        for x in groups:
+            x["early"] = frozenset(x["early"])
         widths = np.array([len(x["bits"]) for x in groups])
         found: tuple[list[int], list[int]] = ([], [])
         for width in np.unique(widths):  # sets of similar size have bitmaps at most twice as wide
@@ -164,7 +177,7 @@ def _tree_candidates(members: DataFrame) -> DataFrame:
             bits = np.stack([_fold(np.frombuffer(x["bits"], np.uint8), width) for x in some])
             i, j = _Tree(np.array([x["n"] for x in some]), bits.view(np.uint64)).pairs()
             for a, b in zip(i.tolist(), j.tolist(), strict=True):
-                if some[a]["root"] != some[b]["root"] and len(some[a]["bits"]) == width:
+                if some[a]["root"] != some[b]["root"] and len(some[a]["bits"]) == width and first_meeting(some[a], some[b]):
                     found[0].append(some[a]["node"])
                     found[1].append(some[b]["node"])
         return found
@@ -254,11 +267,14 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         grouped = meetings.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
 
     # Groups that still meet: large meetings are dealt over blocks, every two of which meet.
-    open_ = grouped.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("members")).where("low != high")
+    open_ = grouped.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("members")).where("low != high").select("token", "members")
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    members = grouped.join(open_, "token").withColumn("own", F.pmod(F.xxhash64("node"), blocks).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    meeting = checkpointed(grouped.join(open_, "token").select("token", "node", "root", "members"))
+    place = F.row_number().over(Window.partitionBy("node").orderBy("token"))
+    early = meeting.select("node", "token", place.alias("place")).where(F.col("place") <= EARLY).groupBy("node").agg(F.collect_list("token").alias("early"))
+    members = meeting.withColumn("own", F.pmod(F.xxhash64("node"), blocks).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
     members = members.withColumn("key", F.xxhash64("token", F.least("own", "other"), F.greatest("own", "other")))
-    candidates = checkpointed(_tree_candidates(members.join(signed, "node").select("key", "node", "root", "n", "bits")).distinct())
+    candidates = checkpointed(_tree_candidates(members.join(signed.join(early, "node"), "node")).distinct())
     every = components(links.union(_verified(candidates, nodes, texts)))
 
     placed = sets.join(every, "node", "left").select("id", "n", F.coalesce("root", "node").alias("root"))
