@@ -32,7 +32,7 @@ SIMILAR = 80
 """Percent of the union that two sets must share."""
 BUCKETS = 1 << 14
 LEAF = 8
-BLOCK = 2048
+BLOCK = 512
 TURNS = 3
 EARLY = 16
 """Shingles kept with a class to tell where it first meets another."""
@@ -260,7 +260,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         # One class per shingle is tried by the others, and a class tries one of those.
         order = F.xxhash64("node", F.lit(turn))
         heads = grouped.groupBy("token").agg(F.min(F.struct(order.alias("order"), "node", "root")).alias("head"))
-        tried = grouped.join(heads, "token").where("root != head.root").groupBy(F.col("node").alias("a")).agg(F.min("head").alias("head")).select("a", F.col("head.node").alias("b"))
+        tried = grouped.join(broadcast_if_small(checkpointed(heads)), "token").where("root != head.root").groupBy(F.col("node").alias("a")).agg(F.min("head").alias("head")).select("a", F.col("head.node").alias("b"))
         tried = tried.join(signed.toDF("a", "n", "bits"), "a").join(signed.toDF("b", "m", "others"), "b")
         found = _verified(checkpointed(tried.where(_may_link("n", "bits", "m", "others")).select("a", "b")), nodes, texts)
         links = links.union(found) if links else found
@@ -269,7 +269,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     # Groups that still meet: large meetings are dealt over blocks, every two of which meet.
     open_ = grouped.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("members")).where("low != high").select("token", "members")
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    meeting = checkpointed(grouped.join(open_, "token").select("token", "node", "root", "members"))
+    meeting = checkpointed(grouped.join(broadcast_if_small(checkpointed(open_)), "token").select("token", "node", "root", "members"))
     place = F.row_number().over(Window.partitionBy("node").orderBy("token"))
     early = meeting.select("node", "token", place.alias("place")).where(F.col("place") <= EARLY).groupBy("node").agg(F.collect_list("token").alias("early"))
     members = meeting.withColumn("own", F.pmod(F.xxhash64("node"), blocks).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))

@@ -64,7 +64,7 @@ def test_language_of_unseen_texts(spark):
     assert spark.createDataFrame([("a",)], "text string").select(languages.language_of(F.col("text"), {})["lang"]).first()[0] == "und"
 
 
-@pytest.mark.parametrize(("block", "turns"), [(2048, 3), (3, 1)])
+@pytest.mark.parametrize(("block", "turns"), [(512, 3), (3, 1)])
 def test_near_duplicates_equal_brute_force(spark, monkeypatch, block, turns):
     monkeypatch.setattr(similarity_join, "BLOCK", block)
     monkeypatch.setattr(similarity_join, "TURNS", turns)
