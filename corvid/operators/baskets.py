@@ -1,9 +1,8 @@
 """Market-basket mining: baskets, frequent item sets, rules, basket completion.
 
 Baskets are the distinct items per key.  Item sets are mined with MLlib's
-parallel FP-growth.  Completion joins basket items with rule antecedent items
-instead of shipping every rule into a per-row function: a rule applies to a
-basket when all of its antecedent items matched.
+parallel FP-growth.  Completion joins baskets with rules on one item of each
+antecedent instead of shipping every rule into a per-row function.
 """
 
 from __future__ import annotations
@@ -45,26 +44,21 @@ def basket_completion(baskets: DataFrame, rules: DataFrame, key: str, items_col:
     """For every basket, the distinct consequents of rules whose antecedent it
     contains, minus its own items, sorted; empty when no rule applies.
 
-    Containment is tested once per distinct antecedent: basket items join the
-    antecedents' items (a small table, broadcast only after a row count), and
-    an antecedent is contained when all of its items matched.  Antecedents get
-    integer ids after being materialised, so the per-basket grouping keys are
-    plain numbers.
+    A basket meets each distinct antecedent at most once, under the antecedent's item
+    that the fewest baskets hold, and containment is then tested on the arrays.
     """
     from corvid.runtime import checkpointed
 
-    antecedents = checkpointed(rules.select("antecedent").distinct()
+    antecedents = checkpointed(rules.groupBy("antecedent").agg(F.collect_set("consequent").alias("__next"))
                                .withColumn("__aid", F.monotonically_increasing_id()))
-    ante_items = antecedents.select("__aid", F.size("antecedent").alias("__need"),
-                                    F.explode("antecedent").alias("__item"))
-    consequents = rules.join(antecedents, "antecedent").select("__aid", F.col("consequent").alias("__item"))
-    member_items = baskets.select(key, F.explode(items_col).alias("__item"))
-    contained = (member_items.join(broadcast_if_small(ante_items), "__item")
-                 .groupBy(key, "__aid", "__need").agg(F.count(F.lit(1)).alias("__got"))
-                 .where(F.col("__got") == F.col("__need"))
-                 .select(key, "__aid"))
-    suggested = (contained.join(broadcast_if_small(consequents), "__aid").select(key, "__item")
-                 .join(member_items, [key, "__item"], "left_anti")
+    held = baskets.select(key, F.col(items_col).alias("__basket"), F.explode(items_col).alias("__item"))
+    rarest = (antecedents.select("__aid", F.explode("antecedent").alias("__item"))
+              .join(held.groupBy("__item").agg(F.count(F.lit(1)).alias("__n")), "__item")
+              .groupBy("__aid").agg(F.min(F.struct("__n", "__item"))["__item"].alias("__item")))
+    tried = antecedents.join(rarest, "__aid").select("__item", "antecedent", "__next")
+    contained = held.join(broadcast_if_small(tried), "__item").where(
+        F.forall("antecedent", lambda item: F.array_contains("__basket", item)))
+    suggested = (contained.select(key, F.explode(F.array_except("__next", "__basket")).alias("__item"))
                  .groupBy(key).agg(F.sort_array(F.collect_set("__item")).alias(name)))
     return baskets.select(key).join(suggested, key, "left").select(
         key, F.coalesce(F.col(name), F.array().cast("array<string>")).alias(name))

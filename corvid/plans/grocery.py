@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from corvid.operators import baskets as B
 from corvid.operators.keyed import count_by_key, lookup_key
-from corvid.runtime import read_table
+from corvid.runtime import checkpointed, read_table
 
 
 def grocery_lines(spark: SparkSession, base: str, columns: list[str] | None = None) -> DataFrame:
@@ -103,6 +103,22 @@ def grocery_basket_completion(spark: SparkSession, base: str, min_support: float
     return B.basket_completion(baskets, rules, "member_number")
 
 
+def grocery_new_member_suggestions(spark: SparkSession, base: str, first_year: int = 2024, walk_in: int = 1000,
+                                   min_support: float = 0.01, min_confidence: float = 0.1) -> DataFrame:
+    """Suggested items for members who first bought in ``first_year`` or later, from
+    rules mined on all other members.  Walk-in purchases, shared under one number, are
+    left out; a member without a readable date counts as known."""
+    lines = grocery_lines(spark, base).where(~F.col("member_number").eqNullSafe(walk_in))
+    date = F.when(F.col("purchase_date").rlike(r"\A[0-9]{2}-[0-9]{2}-[0-9]{4}\z"), F.col("purchase_date"))
+    year = F.year(F.try_to_timestamp(date, F.lit("dd-MM-yyyy")))
+    members = checkpointed(lines.groupBy("member_number").agg(
+        F.sort_array(F.collect_set("item_description")).alias("basket"),
+        F.coalesce(F.min(year) >= first_year, F.lit(False)).alias("is_new")))
+    rules = B.association_rules(B.fit_itemsets(members.where("not is_new"), "basket", min_support, min_confidence))
+    new = members.where("is_new").select("member_number", "basket")
+    return new.join(B.basket_completion(new, rules, "member_number"), "member_number")
+
+
 # Expected-result SQL for the mining jobs: level-wise Apriori.  Candidates of size
 # k join two frequent (k-1)-sets sharing their first k-2 items; a candidate's
 # count is the number of baskets containing all of its items.

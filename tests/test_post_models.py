@@ -32,6 +32,17 @@ def test_type_classifiers_beat_majority(spark, medium, job):
     assert m["accuracy"] > majority
 
 
+def test_type_predictions_show_each_held_out_delivery(spark, medium):
+    shown = PM.post_type_predictions(spark, medium).cache()
+    rows = PM._type_rows(spark, medium)
+    assert shown.count() == shown.select("status_id", "ingested_at").distinct().count()
+    held = rows.join(shown.select("status_id").distinct(), "status_id").select("status_id", "ingested_at").distinct().count()
+    assert shown.count() == held and 0.1 < held / rows.select("status_id", "ingested_at").distinct().count() < 0.3
+    commonest = shown.groupBy("status_type").count().agg(F.max("count")).first()[0]
+    assert shown.where("logistic_type = status_type").count() > commonest
+    assert shown.where("tree_type = status_type").count() > commonest
+
+
 def test_linear_regression_closed_form(spark, medium):
     r = PM.loves_linear_regression(spark, medium).first()
     train, _ = PM._split(PM._loves_rows(spark, medium), 0.3)
