@@ -48,22 +48,24 @@ def cut_units(text: pa.Array, sentences: bool) -> tuple[np.ndarray, ...]:
 
 def units(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", sentences: bool = False, min_words: int = 1) -> DataFrame:
     """One row per line (or sentence) with at least ``min_words`` words: ``id``,
-    ``version`` (a hash of the whole text, which tells rows of one id apart), ``unit``
-    (its number among the text's units with words), ``start`` and ``stop`` in
-    characters, ``hash`` and ``n_words``.  Null ids and texts have none."""
+    ``version`` (a hash of the whole text, which tells rows of one id apart),
+    ``words_before`` (the number of words of the text before it), ``start`` and ``stop``
+    in characters, ``hash`` and ``n_words``.  Null ids and texts have none."""
     kind = docs.schema[id_column].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["id", "version", "unit", "start", "stop", "hash", "n_words"]
+        names = ["id", "version", "words_before", "start", "stop", "hash", "n_words"]
         for batch in slices(batches):
             row, number, starts, stops, hashes, n = cut_units(batch.column("text"), sentences)
+            total = np.append(0, np.cumsum(n))
+            before = total[:-1] - total[np.arange(len(n)) - number]
             kept = np.flatnonzero(n >= min_words)
             owner = pa.array(row[kept])
-            numbers = [pa.array(x[kept].astype(np.int32)) for x in (number, starts, stops)]
+            numbers = [pa.array(x[kept].astype(np.int32)) for x in (before, starts, stops)]
             yield pa.RecordBatch.from_arrays([batch.column("id").take(owner), batch.column("version").take(owner), *numbers, pa.array(hashes[kept]), pa.array(n[kept].astype(np.int32))], names)
 
     rows = docs.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("version"), F.col(text_column).alias("text")).where("id is not null and text is not null")
-    return rows.mapInArrow(run, f"id {kind}, version long, unit int, start int, stop int, hash long, n_words int")
+    return rows.mapInArrow(run, f"id {kind}, version long, words_before int, start int, stop int, hash long, n_words int")
 
 
 def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
@@ -79,10 +81,11 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     # Sums meet in every task first, so a sentence that most documents share costs little.
     first = found.groupBy("hash", "n_words").agg(F.min(F.struct("id", "start", "version")).alias("first"), F.max(F.struct("id", "start", "version")).alias("last"))
     repeated = first.where("first != last").select("hash", "n_words", "first")
-    copies = found.join(repeated, ["hash", "n_words"]).where("struct(id, start, version) != first").select("id", "version", "unit", "start", "stop", "n_words", F.col("first.id").alias("first_id")).distinct()
+    copies = found.join(repeated, ["hash", "n_words"]).where("struct(id, start, version) != first").select("id", "version", "words_before", "start", "stop", "n_words", F.col("first.id").alias("first_id")).distinct()
     text = Window.partitionBy("id", "version").orderBy("start")
-    # A run goes on while at most one very short sentence lies between two copies.
-    begins = F.coalesce(F.col("unit") - F.lag("unit").over(text) > 2, F.lit(True)).cast("int")
+    # A run goes on while fewer words than a sentence that counts lie between two copies.
+    between = F.col("words_before") - F.lag(F.col("words_before") + F.col("n_words")).over(text)
+    begins = F.coalesce(between >= SHORT, F.lit(True)).cast("int")
     runs = copies.withColumn("begins", begins).withColumn("run", F.sum("begins").over(text))
     passages = runs.groupBy("id", "version", "run").agg(F.min("start").alias("start"), F.max("stop").alias("stop"), F.sum("n_words").alias("n_words"), F.min_by("first_id", "start").alias("first_id"))
     return passages.where(F.col("n_words") >= min_words).drop("run")

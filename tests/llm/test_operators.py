@@ -108,6 +108,15 @@ def test_repeated_passage_is_removed_once(spark):
     assert shared not in got[8].text and docs[1][1][got[8].removed[0].start : got[8].removed[-1].stop].strip() == shared
 
 
+def test_text_between_copied_sentences_stays(spark):
+    rng = random.Random(10)
+    first, second, own = (sentence(rng, [f"{x}{i}" for i in range(500)], 36) for x in "abc")
+    listed = "\n".join(f"item {i}" for i in range(40))
+    docs = [(1, f"{first} {second}"), (2, f"{first} {own} {second}"), (3, f"{first}\n{listed}\n{second}"), (4, f"{first} No. 4! {second}")]
+    got = {r.doc_id: r.text.strip() for r in passages.remove_repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert got == {1: docs[0][1], 2: own, 3: listed, 4: ""}
+
+
 def test_line_runs_equal_brute_force(spark):
     rng = random.Random(6)
     docs = [(i, "\n".join(" ".join(["w%d" % rng.randint(0, 1)] * rng.choice([0, 1, 1, 2])) for _ in range(rng.randint(0, 16)))) for i in range(12)]
