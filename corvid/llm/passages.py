@@ -2,9 +2,10 @@
 
 Texts are cut into units: lines, and within lines sentences.  A unit is normalised to
 its lower-case words and hashed; over all documents the first occurrence of a hash, by
-document id and position, is the original and the others are copies.  Copies in a row
-that together have enough words form a repeated passage, which is removed.  Offsets
-refer to the original text.
+document id and position, is the original and the others are copies.  Units of very few
+words, as in lists, tables and dialogue, are hashed together with their neighbours.
+Copies in a row that together have enough words form a repeated passage, which is
+removed.  Offsets refer to the original text.
 """
 
 from __future__ import annotations
@@ -46,23 +47,45 @@ def cut_units(text: pa.Array, sentences: bool) -> tuple[np.ndarray, ...]:
     return row, number, starts, stops, sequence_hashes(found.hashes, first, after).view(np.int64), after - first
 
 
-def units(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", sentences: bool = False, min_words: int = 1) -> DataFrame:
-    """One row per line (or sentence) with at least ``min_words`` words: ``id``,
+def _context_hashes(row: np.ndarray, hashes: np.ndarray, n: np.ndarray, at: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """For the units ``at``: a hash of the fewest units from each one onwards, and of the
+    fewest up to each one, that have ``size`` words.  Two arrays of places in ``at`` and
+    of hashes; where a text has too few words on one side, there is none."""
+    total = np.append(0, np.cumsum(n))
+    end = np.searchsorted(total, total[at] + size)
+    begin = np.searchsorted(total, total[at + 1] - size, side="right") - 1
+    ahead = np.flatnonzero(end <= np.searchsorted(row, row[at], side="right"))
+    behind = np.flatnonzero(begin >= np.searchsorted(row, row[at]))
+    values = hashes.view(np.uint64)
+    onwards = sequence_hashes(values, at[ahead], end[ahead])
+    before = ~sequence_hashes(values, begin[behind], at[behind] + 1)  # never equal to one onwards from the same place
+    return np.append(ahead, behind), np.append(onwards, before).view(np.int64)
+
+
+def units(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", context: int = MIN_WORDS // 2) -> DataFrame:
+    """The sentences and lines of all texts with hashes that tell copies: ``id``,
     ``version`` (a hash of the whole text, which tells rows of one id apart),
     ``words_before`` (the number of words of the text before it), ``start`` and ``stop``
-    in characters, ``hash`` and ``n_words``.  Null ids and texts have none."""
+    in characters, ``hash`` and ``n_words``.
+
+    A unit of ``SHORT`` words or more has one row, with the hash of its words.  A shorter
+    one says little alone, so it has up to two rows, with hashes of itself and at least
+    ``context`` words from it onwards and back from it.  Null ids and texts have none."""
     kind = docs.schema[id_column].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["id", "version", "words_before", "start", "stop", "hash", "n_words"]
         for batch in slices(batches):
-            row, number, starts, stops, hashes, n = cut_units(batch.column("text"), sentences)
+            row, number, starts, stops, hashes, n = cut_units(batch.column("text"), sentences=True)
             total = np.append(0, np.cumsum(n))
             before = total[:-1] - total[np.arange(len(n)) - number]
-            kept = np.flatnonzero(n >= min_words)
+            long, short = np.flatnonzero(n >= SHORT), np.flatnonzero(n < SHORT)
+            place, around = _context_hashes(row, hashes, n, short, context)
+            kept = np.append(long, short[place])
             owner = pa.array(row[kept])
             numbers = [pa.array(x[kept].astype(np.int32)) for x in (before, starts, stops)]
-            yield pa.RecordBatch.from_arrays([batch.column("id").take(owner), batch.column("version").take(owner), *numbers, pa.array(hashes[kept]), pa.array(n[kept].astype(np.int32))], names)
+            found = pa.array(np.append(hashes[long], around))
+            yield pa.RecordBatch.from_arrays([batch.column("id").take(owner), batch.column("version").take(owner), *numbers, found, pa.array(n[kept].astype(np.int32))], names)
 
     rows = docs.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("version"), F.col(text_column).alias("text")).where("id is not null and text is not null")
     return rows.mapInArrow(run, f"id {kind}, version long, words_before int, start int, stop int, hash long, n_words int")
@@ -73,15 +96,17 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     ``stop`` in characters, ``n_words``, and ``first_id``, a document that has its
     first sentence earlier.
 
-    Very short sentences neither make nor break a passage.  Rows repeated under one id
-    with the same text are one occurrence and keep it.  Null, empty and wordless texts
-    have no passage.
+    Very short sentences and lines are copies if the words around them are copied too;
+    others neither make nor break a passage.  Rows repeated under one id with the same
+    text are one occurrence and keep it.  Null, empty and wordless texts have no passage.
     """
-    found = units(docs, id_column, text_column, sentences=True, min_words=SHORT)
+    # Within a copy of min_words words, each unit has half as many on one side at least.
+    found = units(docs, id_column, text_column, context=max(min_words // 2, 1))
     # Sums meet in every task first, so a sentence that most documents share costs little.
     first = found.groupBy("hash", "n_words").agg(F.min(F.struct("id", "start", "version")).alias("first"), F.max(F.struct("id", "start", "version")).alias("last"))
     repeated = first.where("first != last").select("hash", "n_words", "first")
-    copies = found.join(repeated, ["hash", "n_words"]).where("struct(id, start, version) != first").select("id", "version", "words_before", "start", "stop", "n_words", F.col("first.id").alias("first_id")).distinct()
+    copies = found.join(repeated, ["hash", "n_words"]).where("struct(id, start, version) != first")
+    copies = copies.groupBy("id", "version", "words_before", "start", "stop", "n_words").agg(F.min("first.id").alias("first_id"))
     text = Window.partitionBy("id", "version").orderBy("start")
     # A run goes on while fewer words than a sentence that counts lie between two copies.
     between = F.col("words_before") - F.lag(F.col("words_before") + F.col("n_words")).over(text)

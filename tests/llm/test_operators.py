@@ -117,6 +117,16 @@ def test_text_between_copied_sentences_stays(spark):
     assert got == {1: docs[0][1], 2: own, 3: listed, 4: ""}
 
 
+def test_copied_lists_are_removed_and_new_lists_of_known_words_stay(spark):
+    rng = random.Random(11)
+    items = [f"{a}{b}" for a in "abcdefgh" for b in "klmnopqr"]
+    make = lambda n: "\n".join(" ".join(rng.sample(items, rng.randint(1, 3))) for _ in range(n))
+    shared, dialogue, own = make(25), " ".join(x.capitalize() + "!" for x in rng.choices(items, k=40)), [make(30) for _ in range(4)]
+    docs = [(1, f"{own[0]}\n{shared}\n{own[1]}"), (2, dialogue), (3, f"{own[2]}\n{shared}\n{own[3]}"), (4, f"{dialogue}\n{own[0]}")]
+    got = {r.doc_id: r.text for r in passages.remove_repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert got == {1: docs[0][1], 2: dialogue, 3: f"{own[2]}\n{own[3]}", 4: ""}
+
+
 def test_line_runs_equal_brute_force(spark):
     rng = random.Random(6)
     docs = [(i, "\n".join(" ".join(["w%d" % rng.randint(0, 1)] * rng.choice([0, 1, 1, 2])) for _ in range(rng.randint(0, 16)))) for i in range(12)]
