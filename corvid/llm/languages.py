@@ -118,7 +118,8 @@ def language_of(text: Column, profiles: dict[str, list[int]], size: int = PROFIL
             row, gram, place = row[top], gram[order][top], place[top]
             at = np.searchsorted(known, gram)
             at = np.where(known[np.minimum(at, len(known) - 1)] == gram, at, len(known)) if len(known) else np.zeros(len(gram), np.int64)
-            distance = np.stack([np.bincount(row, np.abs(places[at, i] - place), minlength=n) for i in range(len(langs))], 1) if langs else np.zeros((n, 1))
+            apart = [np.where(places[at, i] < size, np.abs(places[at, i] - place), size) for i in range(len(langs))]
+            distance = np.stack([np.bincount(row, x, minlength=n) for x in apart], 1) if langs else np.zeros((n, 1))
             worst = np.maximum(np.bincount(row, minlength=n), 1) * size
             best = distance.argmin(1)
             spoken = pc.fill_null(pc.match_substring_regex(column, r"\p{L}"), False).to_numpy(zero_copy_only=False) & bool(langs)

@@ -13,6 +13,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from corvid.llm import bpe, decontaminate, insults, languages, line_runs, passages, pseudonyms, quality, similarity_join, vector_search
 from corvid.llm.components import components
 
@@ -64,6 +65,16 @@ def test_language_of_unseen_texts(spark):
     assert spark.createDataFrame([("a",)], "text string").select(languages.language_of(F.col("text"), {})["lang"]).first()[0] == "und"
 
 
+def test_long_texts_in_unknown_languages_are_dropped(spark):
+    rng = random.Random(12)
+    made = lambda letters: ["".join(rng.choices(letters, k=rng.randint(2, 7))) for _ in range(60)]
+    spoken = {"aa": made("aeilmnt"), "bb": made("ougrkzs")}
+    rows = [(i, sentence(rng, spoken[x], rng.choice([3, 200])), x) for i, x in enumerate(["aa", "bb"] * 30)]
+    strange = [(100, sentence(rng, made("bcdfhjpqvwxy"), 300), None), (101, "".join(chr(rng.randint(0x4E00, 0x9FA5)) for _ in range(900)), None)]
+    docs = spark.createDataFrame(rows + strange, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == set(range(60))
+
+
 @pytest.mark.parametrize(("block", "turns"), [(512, 3), (3, 1)])
 def test_near_duplicates_equal_brute_force(spark, monkeypatch, block, turns):
     monkeypatch.setattr(similarity_join, "BLOCK", block)
