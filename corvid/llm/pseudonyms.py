@@ -17,12 +17,25 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 _NAME = r"[\p{L}\p{N}._%+-]"
 EMAIL = rf"(?<!{_NAME}){_NAME}++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{{2,}}"
-PHONE = r"\+[0-9]{1,3} \([0-9]{3}\) [0-9]{3}-[0-9]{4}(?![0-9])"
 ADDRESS = r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])"
-DATE = r"(?<![0-9-])[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9-])"
+_DAYS = "|".join(rf"[0-9]{{4}}{x}[0-9]{{1,2}}{x}[0-9]{{1,2}}|[0-9]{{1,2}}{x}[0-9]{{1,2}}{x}[0-9]{{4}}" for x in ("-", "/", r"\."))
+DATE = rf"(?<![0-9]|[0-9][./-])(?:{_DAYS})(?![0-9]|[./-][0-9])"
 SOCIAL = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
-CARD = r"(?<![0-9])[0-9]{13,19}(?![0-9])"
-PATTERN = "|".join((EMAIL, PHONE, ADDRESS, DATE, SOCIAL, CARD))
+_FOURS = r"(?:[3-6][0-9]|2[2-7])[0-9]{2}(?:[ .-][0-9]{4}){3}"
+CARD = rf"(?<![0-9])(?:[0-9]{{13,19}}|{_FOURS}(?:[ .-][0-9]{{1,3}})?|3[0-9]{{3}}[ .-][0-9]{{6}}[ .-][0-9]{{4,5}})(?![0-9])"
+# With a country code; with an area code of three digits; with a leading 0.  A number ends
+# at the first gap behind enough digits, so that a number that follows it is left alone.
+PHONE = "|".join(
+    (
+        r"\+[0-9]{1,3}?[ .-]?(?:\([0-9]{3}\)|[0-9]{3})[ .-]?[0-9]{3}[ .-]?[0-9]{2}[ .-]?[0-9]{2}(?![0-9])",
+        r"\+[1-9][0-9]{0,2}(?:[ .-]?\([0-9]{1,4}\))?(?:(?:[ .-]?[0-9]){8,12}?|(?:[ .-]?[0-9]){6,7})(?![0-9]|[.-][0-9])",
+        r"(?<![0-9]|[0-9][.-])(?:1[ .-])?(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9]|[.-][0-9])",
+        r"(?<![0-9]|[0-9][.-])(?:\(0[1-9][0-9]{0,3}\)|0[1-9][0-9]{0,3})[ .-](?:[0-9](?:[ .-]?[0-9]){6,8}?|[0-9](?:[ .-]?[0-9]){5})(?![0-9]|[.-][0-9])",
+    )
+)
+_COUNTRY = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})0?"
+_TRIES = 200
+PATTERN = "|".join((EMAIL, ADDRESS, DATE, SOCIAL, CARD, PHONE))
 
 
 def _keyed(key: str, *parts: Column) -> Column:
@@ -65,6 +78,29 @@ def permute_text(key: str, text: Column) -> Column:
     return F.aggregate(steps, start, lambda x, i: F.struct(x["b"].alias("a"), _shift(key, x["a"], x["b"], i).alias("b")), lambda x: F.concat(x["a"], x["b"]))
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _permute_within(permute: Callable[[Column], Column], value: Column, kind: Callable[[Column], Column]) -> Column:
+    """Permute values among those of one kind: again until the kind is that of ``value``."""
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_TRIES)), permute(value), lambda x, i: F.when(kind(x) == kind(value), x).otherwise(permute(x)))
+
+
+def _digits(value: Column) -> Column:
+    return F.regexp_replace(value, "[^0-9]", "")
+
+
+def _refill(value: Column, digits: Column) -> Column:
+    """``value`` with its digits replaced in order; all else stays in place."""
+
+    def one(character: Column, i: Column) -> Column:
+        return F.when(character.between("0", "9"), F.substring(digits, F.length(_digits(F.substring(value, F.lit(1), i + 1))), F.lit(1))).otherwise(character)
+
+    return F.array_join(F.transform(F.split(value, ""), one), "")
+
+
 def _luhn_sum(digits: Column, check: bool) -> Column:
     """The Luhn sum of digits whose last one is (or lacks) the check digit."""
 
@@ -79,14 +115,27 @@ def _luhn_sum(digits: Column, check: bool) -> Column:
 def _card(key: str, value: Column) -> Column:
     def payload(x: Column) -> Column:
         body = permute_text(key, F.substring(x, F.lit(1), F.length(x) - 1))
-        return F.element_at(F.transform(F.array(body), lambda b: F.concat(b, ((10 - _luhn_sum(b, check=False) % 10) % 10).cast("string"))), 1)
+        return _with(body, lambda b: F.concat(b, ((10 - _luhn_sum(b, check=False) % 10) % 10).cast("string")))
+
+    def valid(written: Column) -> Column:
+        return _with(_digits(written), lambda x: F.when(_luhn_sum(x, check=True) % 10 == 0, _with(payload(x), lambda new: _refill(written, new))))
 
-    return F.when(_luhn_sum(value, check=True) % 10 == 0, payload(value))
+    # A short number behind four groups of four may belong to the card or not.
+    first = F.substring(value, F.lit(1), F.lit(19))
+    apart = F.when(value.rlike(f"^{_FOURS}[ .-]"), F.concat(valid(first), F.substring(value, F.lit(20), F.length(value))))
+    return F.coalesce(apart, valid(value))
 
 
 def _phone(key: str, value: Column) -> Column:
-    country = F.substring_index(value, " ", 1)
-    return F.concat(country, permute_text(key, F.substring(value, F.length(country) + 1, F.length(value))))
+    """The country code and a leading 0 or 1 stay, so one number has one pseudonym with
+    and without them."""
+
+    def number(digits: Column) -> Column:
+        kept = F.when(value.startswith("+"), F.regexp_extract(digits, _COUNTRY, 0)).otherwise(F.regexp_extract(digits, "^[01]?", 0))
+        rest = F.substring(digits, F.length(kept) + 1, F.length(digits))
+        return F.concat(kept, _with(rest, lambda x: _permute_within(lambda y: permute_text(key, y), x, lambda y: F.substring(y, 1, 1) > "1")))
+
+    return _with(_with(_digits(value), number), lambda new: _refill(value, new))
 
 
 def _address(key: str, value: Column) -> Column:
@@ -97,11 +146,32 @@ def _address(key: str, value: Column) -> Column:
 
 
 def _date(key: str, value: Column) -> Column:
-    """Dates of 1900 to 2099, whose 73,049 days are 17 times 4,297."""
-    day = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), F.lit("1900-01-01").cast("date"))
-    pair = _permute_pair(key, F.floor(day / 4297), day % 4297, 17, 4297)
-    written = F.element_at(F.transform(F.array(pair), lambda p: F.date_add(F.lit("1900-01-01").cast("date"), (p["a"] * 4297 + p["b"]).cast("int")).cast("string")), 1)
-    return F.when(day.between(0, 73048), written)
+    """Dates of 1900 to 2099, whose 73,049 days are 17 times 4,297.
+
+    With the year last, the month is first before a slash and second otherwise, unless
+    only the other order is a date.  Days up to the 12th stay among themselves, so the
+    pseudonym is read in the same order."""
+    start = F.lit("1900-01-01").cast("date")
+    mark, part = F.regexp_extract(value, "[./-]", 0), F.transform(F.split(value, "[./-]"), lambda x: x.cast("int"))
+    year_first = value.rlike("^[0-9]{4}")
+    month_first = F.when(mark == "/", part[0] <= 12).otherwise(part[1] > 12)
+    year, month, day = (F.when(year_first, part[a]).when(month_first, part[b]).otherwise(part[c]) for a, b, c in ((0, 2, 2), (1, 0, 1), (2, 1, 0)))
+
+    def permute(x: Column) -> Column:
+        pair = _permute_pair(key, F.floor(x / 4297), x % 4297, 17, 4297)
+        return _with(pair, lambda p: (p["a"] * 4297 + p["b"]).cast("int"))
+
+    def written(x: Column) -> Column:
+        width = F.when(value.rlike(r"\b[0-9]\b"), "").otherwise("0")
+        y, m, d = F.date_format(x, "yyyy"), F.month(x).cast("string"), F.dayofmonth(x).cast("string")
+        m, d = (F.when(F.length(n) == 1, F.concat(width, n)).otherwise(n) for n in (m, d))
+        return F.when(year_first, F.concat(y, mark, m, mark, d)).when(month_first, F.concat(m, mark, d, mark, y)).otherwise(F.concat(d, mark, m, mark, y))
+
+    def moved(x: Column) -> Column:
+        new = _permute_within(permute, x, lambda n: F.dayofmonth(F.date_add(start, n)) > 12)
+        return F.when(x.between(0, 73048), _with(F.date_add(start, new), written))
+
+    return _with(F.datediff(F.try_to_date(F.format_string("%04d-%02d-%02d", year, month, day), "yyyy-MM-dd"), start), moved)
 
 
 def _social(key: str, value: Column) -> Column:
@@ -123,7 +193,7 @@ def _email(key: str, value: Column) -> Column:
     return F.concat(permute_text(key, name), F.substring(value, F.length(name) + 1, F.length(value)))
 
 
-_KINDS: tuple[tuple[str, Callable[[str, Column], Column]], ...] = ((EMAIL, _email), (PHONE, _phone), (ADDRESS, _address), (DATE, _date), (SOCIAL, _social), (CARD, _card))
+_KINDS: tuple[tuple[str, Callable[[str, Column], Column]], ...] = ((EMAIL, _email), (ADDRESS, _address), (DATE, _date), (SOCIAL, _social), (CARD, _card), (PHONE, _phone))
 
 
 def pseudonym(value: Column, key: str) -> Column:

@@ -204,6 +204,26 @@ def test_pseudonyms_keep_format_validity_and_links(spark):
     assert both == f"a {got['123-45-6789']}, b {got['123-45-6789']}"
 
 
+def test_pseudonyms_of_one_number_in_many_forms(spark):
+    # Made-up numbers and the usual test card.
+    phones = ["+1 (234) 555-6789", "234-555-6789", "(234) 555-6789", "234.555.6789", "1-234-555-6789", "+12345556789"]
+    abroad = ["+44 20 7946 0958", "+442079460958", "020 7946 0958"]
+    cards = ["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111"]
+    dates = ["2024-05-23", "2024/05/23", "23.05.2024", "05/23/2024", "23/05/2024", "23-05-2024"]
+    other = ["5/3/2024", "3782 822463 10005", "+33 1 23 45 67 89"]
+    kept = ["4111 1111 1111 1112", "31.02.2024", "1.2.3", "12 of 345 and 6789"]
+    rows = [(f"a {x} 12 b",) for x in phones + abroad + cards + dates + other + kept]
+    found = spark.createDataFrame(rows, "text string").select("text", pseudonyms.pseudonymise(F.col("text"), "key").alias("x")).collect()
+    got = {r.text[2:-5]: r.x["text"] for r in found}
+    assert not [x for x in got.items() if not (x[1].startswith("a ") and x[1].endswith(" 12 b"))]
+    got = {x: y[2:-5] for x, y in got.items()}
+    assert {x for x in got if got[x] == x} == set(kept)
+    assert all(re.sub("[0-9]", "9", got[x]) == re.sub("[0-9]", "9", x) for x in got if x != "5/3/2024")
+    digits = lambda x: re.sub("[^0-9]", "", got[x])
+    assert len({digits(x)[-10:] for x in phones}) == len({digits(x)[-10:] for x in abroad}) == len({digits(x) for x in cards}) == 1
+    assert len({"".join(sorted(re.split("[./-]", got[x]))) for x in dates}) == 1
+
+
 def test_quality_and_toxicity_on_held_out_texts(spark):
     rng = random.Random(9)
     plain = ["".join(rng.choices("abcdefghilmnoprstu", k=rng.randint(2, 8))) for _ in range(400)]
