@@ -1,7 +1,7 @@
 """The operators applied to a folder of tables: one function ``(spark, base)`` per job.
 
 ``base`` holds one Parquet table per name (``documents``, ``labels``, ``benchmark``,
-``embeddings``).  Every job reads its whole tables and returns its full result.
+``embeddings``, ``pages``).  Every job reads its whole tables and returns its full result.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corvid.llm import bpe, decontaminate, insults, languages, line_runs, passages, pseudonyms, quality, samples, similarity_join, vector_search
+from corvid.llm import bpe, decontaminate, insults, languages, line_runs, passages, pseudonyms, quality, samples, similarity_join, token_alignment, url_rules, vector_search
 from corvid.runtime import read_table
 
 
@@ -101,3 +101,45 @@ def find_repeated_line_runs(spark: SparkSession, base: str) -> DataFrame:
 def find_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """The group of near-duplicate documents that every document belongs to."""
     return similarity_join.near_duplicates(read_table(spark, base, "documents", ["doc_id", "text"]))
+
+
+PAGE_RULES = [
+    url_rules.Rule("org/", "allow"),
+    url_rules.Rule("example.org/es/", "block"),
+    url_rules.Rule("example.org/en/1", "block"),
+    url_rules.Rule("com/fr/", "allow"),
+    url_rules.Rule("com/de/", "block"),
+]
+UNWANTED_HOSTS = ["*casino**", "*bets.**", "*adult**", "*pills**", "*spam**", "*.ads-**"]
+"""Hosts named for gambling, adult content, drugs, spam or advertising."""
+
+PAGE_VERDICTS_SQL = """
+WITH a AS (SELECT page_id, CASE WHEN strpos(url, '://') > 0 THEN substr(url, strpos(url, '://') + 3) ELSE '' END AS rest FROM pages),
+b AS (SELECT page_id, regexp_extract(rest, '^[^?#]*') AS rest FROM a),
+c AS (SELECT page_id, translate(regexp_extract(rest, '^[^/]*'), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+             substr(rest, length(regexp_extract(rest, '^[^/]*')) + 1) AS path FROM b),
+d AS (SELECT *, CASE
+        WHEN '.' || host LIKE '%.example.org' AND starts_with(path, '/en/1') THEN 'example.org/en/1'
+        WHEN '.' || host LIKE '%.example.org' AND starts_with(path, '/es/') THEN 'example.org/es/'
+        WHEN '.' || host LIKE '%.com' AND starts_with(path, '/fr/') THEN 'com/fr/'
+        WHEN '.' || host LIKE '%.com' AND starts_with(path, '/de/') THEN 'com/de/'
+        WHEN '.' || host LIKE '%.org' AND starts_with(path, '/') THEN 'org/' END AS rule FROM c)
+SELECT page_id, host, path, rule, CASE
+    WHEN rule IN ('org/', 'com/fr/') THEN 'allow'
+    WHEN rule IS NOT NULL OR regexp_matches('.' || host, 'casino|bets[.]|adult|pills|spam|[.]ads-') THEN 'block'
+    ELSE 'allow' END AS verdict
+FROM d
+"""
+
+
+def judge_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Whether to use every web page, by the rules for its URL."""
+    found = url_rules.judge(F.col("url"), PAGE_RULES, UNWANTED_HOSTS)
+    return read_table(spark, base, "pages", ["page_id", "url"]).select("page_id", found.alias("found")).select("page_id", "found.host", "found.path", "found.rule", "found.verdict")
+
+
+def compare_tokenizers(spark: SparkSession, base: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary correspond in every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as first, open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as second:
+        return token_alignment.alignment_statistics(read_table(spark, base, "documents"), first.read(), second.read())
