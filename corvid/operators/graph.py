@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corvid.runtime import checkpointed
+from corvid.runtime import broadcast_if_small, checkpointed
 
 
 # ------------------------------------------------------------------ building
@@ -86,6 +86,23 @@ def motif_triplets(vertices: DataFrame, edges: DataFrame) -> DataFrame:
             .select("a", "ab", "b"))
 
 
+def two_step_counts(first: DataFrame, second: DataFrame, name: str = "via", split: int = 100_000) -> DataFrame:
+    """``src``, ``dst`` and the number of vertices between them: ``src`` leads there by
+    ``first`` and they lead on to ``dst`` by ``second``.  Both hold distinct edges.
+
+    A vertex that more than ``split`` edges of ``first`` lead to is dealt over several
+    tasks: its incoming edges are divided among them, and each gets its outgoing ones.
+    """
+    met = first.groupBy(F.col("dst").alias("mid")).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > split)
+    parts = broadcast_if_small(checkpointed(met.select("mid", F.ceil(F.col("n") / split).cast("int").alias("parts"))))
+    n_parts = F.coalesce("parts", F.lit(1))
+    come = first.select("src", F.col("dst").alias("mid")).join(parts, "mid", "left")
+    come = come.select("src", "mid", F.pmod(F.xxhash64("src"), n_parts).cast("int").alias("part"))
+    go = second.select(F.col("src").alias("mid"), "dst").join(parts, "mid", "left")
+    go = go.select("mid", "dst", F.explode(F.sequence(F.lit(0), n_parts - 1)).alias("part"))
+    return come.join(go, ["mid", "part"]).groupBy("src", "dst").agg(F.count(F.lit(1)).alias(name))
+
+
 # ------------------------------------------------------------------ PageRank
 
 def pagerank(vertices: DataFrame, edges: DataFrame, reset_probability: float = 0.15, max_iter: int = 5) -> DataFrame:

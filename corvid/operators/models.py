@@ -18,17 +18,20 @@ from corvid.operators import features as FE
 from corvid.operators.metrics import silhouette
 
 
-TRAINING_PARTITIONS = 32
+LEAST_PARTITIONS = 32
+ROWS_PER_PARTITION = 1_000_000
 
 
 def training_rows(df: DataFrame) -> DataFrame:
-    """Training rows dealt by their values over a fixed number of partitions, in order,
-    and persisted for the several passes a fit makes.  Seeded fits then give the same
+    """Training rows dealt by their values over partitions of at most about
+    ``ROWS_PER_PARTITION`` rows, in order, and persisted for the several passes a fit makes.
+    The number of partitions follows from the rows alone, so seeded fits give the same
     model whatever the input's partitions and the session's cores."""
     from pyspark import StorageLevel
 
     keys = [name for name, kind in df.dtypes if kind != "vector"]
-    return df.repartition(TRAINING_PARTITIONS, *keys).sortWithinPartitions(*keys).persist(StorageLevel.MEMORY_AND_DISK)
+    n = max(LEAST_PARTITIONS, -(-df.count() // ROWS_PER_PARTITION))
+    return df.repartition(n, *keys).sortWithinPartitions(*keys).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def fit_label_classifier(train: DataFrame, label: str, feature_cols: Sequence[str], estimator, scale: bool):
@@ -37,7 +40,8 @@ def fit_label_classifier(train: DataFrame, label: str, feature_cols: Sequence[st
 
     Returns a function mapping any DataFrame with the feature columns to
     ``predicted`` labels in the original label values; the label column of
-    that DataFrame is never read, so unseen labels cannot fail the job.
+    that DataFrame is never read, so unseen labels cannot fail the job.  Also
+    returns the model, which adds the same ``predicted`` column and can be saved.
     """
     train = training_rows(train)
     try:
@@ -50,12 +54,8 @@ def fit_label_classifier(train: DataFrame, label: str, feature_cols: Sequence[st
         model = Pipeline(stages=[*stages, estimator]).fit(indexer.transform(train))
     finally:
         train.unpersist()
-    back = FE.label_back(indexer.labels, "__pred", "predicted")
-
-    def predict(df: DataFrame) -> DataFrame:
-        return back.transform(PipelineModel(stages=model.stages).transform(df))
-
-    return predict, model
+    whole = PipelineModel(stages=[*model.stages, FE.label_back(indexer.labels, "__pred", "predicted")])
+    return whole.transform, whole
 
 
 def fit_regressor(train: DataFrame, label: str, feature_cols: Sequence[str], estimator) -> PipelineModel:

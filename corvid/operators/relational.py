@@ -177,23 +177,34 @@ def ordered_position(df: DataFrame, order: Sequence[Column], name: str = "positi
     """1-based position of every row in a total order, computed without moving
     all rows into one partition.
 
-    Rows are range partitioned by the order and materialised (so the partition
-    assignment is fixed); each partition numbers its rows, and a prefix sum over
-    the per-partition row counts -- one small row per partition -- shifts the
-    local numbers into global positions.
+    Rows are range partitioned and sorted by the order, numbered in place and
+    materialised (so the numbers are fixed); a prefix sum over the per-partition
+    row counts -- one small row per partition -- shifts the local numbers into
+    global positions.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("__part", F.spark_partition_id())
-    fixed = checkpointed(ranged)
-    local = fixed.withColumn("__local", F.row_number().over(Window.partitionBy("__part").orderBy(*order)))
-    sizes = fixed.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
-    offsets = sizes.select(
-        "__part",
-        (F.sum("__n").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1))).alias("__offset"),
-    )
+    # The id holds the partition in its upper bits and the row's place in it in the lower 33.
+    fixed = checkpointed(df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+                         .withColumn("__id", F.monotonically_increasing_id()))
+    part = F.shiftright("__id", 33).alias("__part")
+    sizes = fixed.groupBy(part).agg(F.count(F.lit(1)).alias("__n"))
+    before = F.sum("__n").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = sizes.select("__part", F.coalesce(before, F.lit(0)).alias("__offset"))
     # One row per partition: a bounded broadcast.
-    out = local.join(F.broadcast(offsets), "__part")
-    return out.withColumn(name, F.coalesce(F.col("__offset"), F.lit(0)) + F.col("__local")).drop(
-        "__part", "__local", "__offset"
-    )
+    out = fixed.withColumn("__part", part).join(F.broadcast(offsets), "__part")
+    place = F.col("__offset") + F.col("__id").bitwiseAND((1 << 33) - 1) + 1
+    return out.withColumn(name, place).drop("__part", "__id", "__offset")
+
+
+def running_total(df: DataFrame, position: str, value: str, name: str, block: int = 100_000) -> DataFrame:
+    """Sum of ``value`` over all rows up to each row's ``position`` (unique whole numbers).
+
+    Rows are summed within blocks of positions, and the blocks' totals -- one small row
+    for each -- are carried on, so no task sees all rows."""
+    rows = df.withColumn("__block", F.floor(F.col(position) / block))
+    totals = rows.groupBy("__block").agg(F.sum(value).alias("__sum"))
+    before = F.sum("__sum").over(Window.orderBy("__block").rowsBetween(Window.unboundedPreceding, -1))
+    within = F.sum(value).over(Window.partitionBy("__block").orderBy(position))
+    return (rows.withColumn(name, within).join(totals.select("__block", before.alias("__before")), "__block")
+            .withColumn(name, F.col(name) + F.coalesce("__before", F.lit(0))).drop("__block", "__before"))

@@ -64,6 +64,32 @@ def differences(series: DataFrame, key: str, value: str, period: int = 12) -> Da
     return out.withColumn("seasonal_diff", F.col("diff1") - F.lag("diff1", period).over(w))
 
 
+def _forecast_steps(split: DataFrame, key: str, value: str, period: int) -> DataFrame:
+    """One row per series and test month with the values that simple forecasts start from:
+    the last training value ``y_last``, the one ``period`` months before it ``y_season``,
+    and ``y_same``, that of the same month in the last ``period``; ``rounds`` full periods
+    lie before the test month.  Series whose last ``period + 1`` training values are not
+    all present give no rows."""
+    tail = split.where((F.col("segment") == "train") & (F.col("t") >= F.col("n_train") - (period + 1)))
+    per_series = tail.groupBy(key).agg(
+        F.sort_array(F.collect_list(F.struct("t", F.col(value).cast("double").alias("y")))).alias("__hist"),
+        F.count(F.col(value)).alias("__present"),
+        F.first("n").alias("n"), F.first("n_train").alias("n_train"),
+        F.min("month").alias("__tail_start"),
+    )
+    ok = per_series.where((F.col("__present") == period + 1) & (F.size("__hist") == period + 1) & (F.col("n") > F.col("n_train")))
+    steps = ok.withColumn("step", F.explode(F.sequence(F.lit(1), F.col("n") - F.col("n_train"))))
+    y = F.transform("__hist", lambda e: e["y"])
+    return steps.select(
+        key, F.col("step").cast("int"), F.add_months("__tail_start", F.col("step") + period).alias("month"),
+        F.element_at(y, period + 1).alias("y_last"), F.element_at(y, 1).alias("y_season"),
+        F.element_at(y, ((F.col("step") - 1) % period).cast("int") + 2).alias("y_same"),
+        F.floor((F.col("step") - 1) / period).alias("rounds"))
+
+
+_SEASONAL_NAIVE = "y_last + rounds * (y_last - y_season) + y_same - y_season"
+
+
 def seasonal_naive_forecast(split: DataFrame, key: str, value: str, period: int = 12) -> DataFrame:
     """Forecasts of the ARIMA (0,1,0)(0,1,0)[period] model without constant.
 
@@ -74,22 +100,27 @@ def seasonal_naive_forecast(split: DataFrame, key: str, value: str, period: int
     ``y(t-1) + y(t-period) - y(t-period-1)`` over earlier forecasts.  Series
     whose last ``period + 1`` training values are not all present give no rows.
     """
-    tail = split.where((F.col("segment") == "train") & (F.col("t") >= F.col("n_train") - (period + 1)))
-    per_series = tail.groupBy(key).agg(
-        F.sort_array(F.collect_list(F.struct("t", F.col(value).cast("double").alias("y")))).alias("__hist"),
-        F.count(F.col(value)).alias("__present"),
-        F.first("n").alias("n"), F.first("n_train").alias("n_train"),
-        F.min("month").alias("__tail_start"),
-    )
-    ok = per_series.where((F.col("__present") == period + 1) & (F.size("__hist") == period + 1) & (F.col("n") > F.col("n_train")))
-    ys = F.transform("__hist", lambda e: e["y"])
-    steps = ok.select(key, ys.alias("__y"), "n", "n_train", "__tail_start",
-                      F.explode(F.sequence(F.lit(1), F.col("n") - F.col("n_train"))).alias("step"))
-    q = F.floor((F.col("step") - 1) / period)
-    r = ((F.col("step") - 1) % period).cast("int")
-    y_last = F.element_at("__y", period + 1)
-    y_season = F.element_at("__y", 1)
-    y_ref = F.element_at("__y", r + 2)
-    fc = y_last + q * (y_last - y_season) + y_ref - y_season
-    month = F.add_months("__tail_start", F.col("step") + period)
-    return steps.select(key, F.col("step").cast("int"), month.alias("month"), fc.cast("double").alias("forecast"))
+    steps = _forecast_steps(split, key, value, period)
+    return steps.select(key, "step", "month", F.expr(_SEASONAL_NAIVE).cast("double").alias("forecast"))
+
+
+METHODS = {"last_value": "y_last", "same_month": "y_same", "seasonal_naive": _SEASONAL_NAIVE}
+"""Simple forecasts: the last value, that of the same month a year before, and the model
+of ``seasonal_naive_forecast``."""
+
+
+def score_forecasts(split: DataFrame, key: str, value: str, period: int = 12) -> DataFrame:
+    """How far each of ``METHODS`` misses the test months of each series.
+
+    One row per series and method: ``n_scored`` test months with a value, mean absolute and
+    root mean squared error, and ``is_best`` for the lowest ``rmse`` (ties: the method named
+    first).  All methods see the same months in one aggregation, so equal errors stay equal.
+    """
+    actual = split.where((F.col("segment") == "test") & F.col(value).isNotNull()).select(key, "month", F.col(value).alias("__actual"))
+    both = _forecast_steps(split, key, value, period).join(actual, [key, "month"])
+    miss = {m: F.expr(f"({formula}) - __actual") for m, formula in METHODS.items()}
+    scores = both.groupBy(key).agg(F.count(F.lit(1)).cast("int").alias("n_scored"), F.array(*[
+        F.struct(F.sqrt(F.avg(x * x)).alias("rmse"), F.lit(i).alias("place"), F.lit(m).alias("method"), F.avg(F.abs(x)).alias("mae"))
+        for i, (m, x) in enumerate(miss.items())]).alias("scores"))
+    each = scores.select(key, "n_scored", F.array_min("scores")["method"].alias("best"), F.inline("scores"))
+    return each.select(key, "method", "n_scored", "mae", "rmse", (F.col("method") == F.col("best")).alias("is_best"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from corvid.functions.text import pair_line, space_pieces, word_count
 from corvid.operators.relational import explode_tokens, map_to_pairs, ordered_position, take_first, top_k
+from corvid.operators.sessions import session_starts
 from corvid.runtime import read_table, state_path
 from corvid.sources.files import text_sink
 
@@ -147,3 +148,19 @@ SELECT '(''' || replace(replace(replace(replace(replace(word, '\', '\\'), '''',
 FROM (SELECT unnest(string_split(value, ' ')) AS word FROM chat_feed WHERE value IS NOT NULL) w
 GROUP BY word
 """
+
+
+def chat_conversations(spark: SparkSession, base: str, gap: str = "5 minutes") -> DataFrame:
+    """Conversations of every channel, which ``gap`` without a line separates: first and
+    last time, number of lines and of different senders."""
+    lines = session_starts(chat_lines(spark, base, ["channel", "sent_at", "sender"]), "channel", "sent_at", gap, "started_at")
+    return lines.groupBy("channel", "started_at").agg(
+        F.max("sent_at").alias("ended_at"), F.count(F.lit(1)).alias("lines"), F.count_distinct("sender").alias("senders"))
+
+
+CHAT_CONVERSATIONS_SQL = """
+WITH g AS (SELECT *, sent_at - lag(sent_at) OVER (PARTITION BY channel ORDER BY sent_at) < INTERVAL 5 MINUTE AS goes_on FROM chat_feed),
+n AS (SELECT *, count(*) FILTER (goes_on IS NOT TRUE) OVER (PARTITION BY channel ORDER BY sent_at) AS number FROM g)
+SELECT channel, min(sent_at) AS started_at, max(sent_at) AS ended_at, count(*) AS lines, count(DISTINCT sender) AS senders
+FROM n GROUP BY channel, number
+"""

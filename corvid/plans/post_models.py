@@ -8,6 +8,7 @@ partitioning.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,8 @@ from corvid.functions.parse import number_text
 from corvid.functions.split import hash_split_label
 from corvid.operators import models as M
 from corvid.operators.metrics import classification_metrics, regression_metrics
-from corvid.plans.posts import COUNT_COLUMNS, filled_counts, posts
+from corvid.plans.posts import COUNT_COLUMNS, POST_TYPES, filled_counts, posts
+from corvid.runtime import checkpointed, work_path
 
 SEED = 42
 
@@ -67,6 +69,43 @@ def post_type_predictions(spark: SparkSession, base: str) -> DataFrame:
     return shown.select("status_id", "ingested_at", "status_type", "logistic_type", "tree_type")
 
 
+def typed_posts(spark: SparkSession, base: str) -> DataFrame:
+    """One row per post: ``given_type``, the last type it was delivered with (null if none),
+    and the nine counts of its latest delivery."""
+    rows = posts(spark, base, ["status_id", "status_type", "ingested_at", *COUNT_COLUMNS])
+    kind = F.lower(F.trim("status_type"))
+    rows = rows.withColumn("kind", F.when(kind.isin(POST_TYPES), kind))
+    with_type = F.when(F.col("kind").isNotNull(), F.col("ingested_at"))  # max_by leaves out nulls
+    latest = rows.groupBy("status_id").agg(F.max_by("kind", with_type).alias("given_type"), F.max_by(F.struct(*COUNT_COLUMNS), "ingested_at").alias("r"))
+    return filled_counts(latest.select("status_id", "given_type", "r.*"))
+
+
+def save_type_model(typed: DataFrame, path: str) -> None:
+    """Fit a logistic regression of the given types on the scaled counts and save it."""
+    _, model = M.fit_label_classifier(typed.where("given_type is not null").drop("status_id"), "given_type", COUNT_COLUMNS,
+                                      LogisticRegression(maxIter=50, regParam=0.0), scale=True)
+    model.save(path)
+
+
+def post_types_completed(spark: SparkSession, base: str, model: str | None = None) -> DataFrame:
+    """Every post with its given type or, where it has none, with a predicted one.
+
+    ``model`` is the folder of a model saved earlier, which is used without a new fit.
+    Without it one is fitted on the posts that have a type and saved in the shared folder.
+    Where no post has a type, none can be predicted and both columns are null.
+    """
+    typed = checkpointed(typed_posts(spark, base))
+    given = typed.where("given_type is not null")
+    if model is None:
+        if given.isEmpty():
+            return typed.select("status_id", "given_type", F.lit(None).cast("string").alias("predicted_type"))
+        model = work_path(spark, "post-type-model")
+        save_type_model(typed, model)
+    predicted = PipelineModel.load(model).transform(typed.where("given_type is null"))
+    return given.select("status_id", "given_type", F.lit(None).cast("string").alias("predicted_type")).union(
+        predicted.select("status_id", "given_type", "predicted"))
+
+
 # ---------------------------------------------------------------- regression
 
 def _loves_rows(spark: SparkSession, base: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.sql.window import Window
 
-from corvid.functions.parse import number_text, whole_number_text
+from corvid.functions.parse import number_text, published_time, whole_number_text
 from corvid.functions.split import hash_split_label
 from corvid.functions.text import delimited_field
 from corvid.operators.relational import top_k
@@ -27,6 +27,7 @@ COUNT_COLUMNS = [
     "num_reactions", "num_comments", "num_shares", "num_likes", "num_loves",
     "num_wows", "num_hahas", "num_sads", "num_angrys",
 ]
+POST_TYPES = ["photo", "video", "status", "link", "event"]
 POST_COLUMNS = ["status_id", "page_id", "status_type", "status_published", *COUNT_COLUMNS, "landing_file", "ingested_at"]
 
 
@@ -304,3 +305,40 @@ SELECT page_id,
        CAST(coalesce(sum({_whole_sql('num_comments')}), 0) AS BIGINT) AS comments
 FROM latest GROUP BY 1, 2
 """
+
+
+CURRENT_POSTS = "current_posts"
+
+POST_HOURS_QUERY = f"""
+SELECT weekday(published_at) + 1 AS weekday, hour(published_at) AS hour, count(*) AS posts, percentile(reactions, 0.5) AS median_reactions
+FROM {CURRENT_POSTS}
+WHERE published_at IS NOT NULL
+GROUP BY ALL
+"""
+
+
+def name_current_posts(spark: SparkSession, base: str) -> None:
+    """Offer the latest delivery of every post to SQL in this session, as the table
+    ``current_posts`` with ``status_id``, ``page_id``, ``published_at`` (local time, null
+    if unreadable), ``reactions`` (null if unreadable) and ``ingested_at``."""
+    columns = ["page_id", "status_published", "num_reactions"]
+    latest = latest_deliveries(posts(spark, base, ["status_id", *columns, "ingested_at"]), columns)
+    latest.select("status_id", "page_id", published_time("status_published").alias("published_at"),
+                  number_text("num_reactions").alias("reactions"), "ingested_at").createOrReplaceTempView(CURRENT_POSTS)
+
+
+def post_hour_report(spark: SparkSession, base: str, query: str = POST_HOURS_QUERY) -> DataFrame:
+    """Posts and their exact median reactions per weekday (1 is Monday) and hour of
+    publishing, or any other report that ``query`` asks of ``current_posts``."""
+    name_current_posts(spark, base)
+    return spark.sql(query)
+
+
+POST_HOUR_REPORT_SQL = f"""
+WITH latest AS (SELECT status_id, arg_max_null(status_published, ingested_at) AS p, arg_max_null(num_reactions, ingested_at) AS num_reactions
+                FROM posts GROUP BY status_id),
+t AS (SELECT try_strptime(p, '%m/%d/%Y %H:%M') AS published, {_num_sql("num_reactions")} AS reactions FROM latest
+      WHERE regexp_full_match(p, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}} [0-9]{{1,2}}:[0-9]{{2}}'))
+SELECT CAST(isodow(published) AS INTEGER) AS weekday, CAST(hour(published) AS INTEGER) AS hour, count(*) AS posts, median(reactions) AS median_reactions
+FROM t WHERE published IS NOT NULL GROUP BY 1, 2
+"""

@@ -9,7 +9,7 @@ on adaptive skew splitting.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corvid.operators import graph as G
@@ -201,3 +201,27 @@ WITH p AS (SELECT src, dst, count(*) AS n FROM profile_links WHERE src <> dst GR
 SELECT a.src AS low, a.dst AS high, a.n AS low_to_high, b.n AS high_to_low
 FROM p a JOIN p b ON a.src = b.dst AND a.dst = b.src WHERE a.src < a.dst
 """
+
+
+def profile_link_suggestions(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
+    """Up to ``k`` profiles that each profile has no link to yet, ranked by how many of the
+    profiles that it follows follow them.  Every link but a blocked one counts as following;
+    suggested profiles have a profile row."""
+    every = links(spark, base, ["src", "dst", "relation"])
+    follows = every.where("src != dst and coalesce(relation, '') != 'blocked'").select("src", "dst").distinct()
+    known = profiles(spark, base, ["profile_id"]).select(F.col("profile_id").alias("dst")).distinct()
+    paths = G.two_step_counts(follows, follows.join(known, "dst", "left_semi"), "mutual").where("src != dst")
+    new = paths.join(every.select("src", "dst").distinct(), ["src", "dst"], "left_anti")
+    rank = F.row_number().over(Window.partitionBy("src").orderBy(F.desc("mutual"), "dst"))
+    best = new.withColumn("rank", rank).where(F.col("rank") <= k)
+    return best.select(F.col("src").alias("profile_id"), "rank", F.col("dst").alias("suggested_id"), "mutual")
+
+
+PROFILE_LINK_SUGGESTIONS_SQL = """
+WITH f AS (SELECT DISTINCT src, dst FROM profile_links WHERE src != dst AND coalesce(relation, '') != 'blocked'),
+c AS (SELECT a.src, b.dst, count(*) AS mutual FROM f a JOIN f b ON a.dst = b.src WHERE a.src != b.dst GROUP BY 1, 2),
+n AS (SELECT * FROM c WHERE dst IN (SELECT profile_id FROM profiles)
+      AND NOT EXISTS (SELECT 1 FROM profile_links l WHERE l.src = c.src AND l.dst = c.dst)),
+r AS (SELECT *, row_number() OVER (PARTITION BY src ORDER BY mutual DESC, dst) AS rank FROM n)
+SELECT src AS profile_id, CAST(rank AS INTEGER) AS rank, dst AS suggested_id, mutual FROM r WHERE rank <= 5
+"""

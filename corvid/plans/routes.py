@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from corvid.operators import graph as G
-from corvid.operators.relational import add_constants, group_count_having
-from corvid.runtime import read_table, state_path
+from corvid.operators.relational import add_constants, group_count_having, ordered_position, running_total
+from corvid.runtime import broadcast_if_small, checkpointed, read_table, state_path
 from corvid.sources.files import csv_export_single, csv_scan_inferred
 
 # Map colours of the busy-route report: source end, destination end.
@@ -106,6 +106,36 @@ HAVING count(*) > 0
 """
 
 
+def route_hub_degrees(spark: SparkSession, base: str) -> DataFrame:
+    """In- and out-degree of every airport, its rank by their sum, and the share of all
+    routes that start or end at an airport of this rank or a better one.
+
+    A route counts at the better of its two airports' ranks, so one between two hubs
+    counts once."""
+    routes = read_table(spark, base, "air_routes", ["source_airport", "destination_airport"]).dropna()
+    pairs = checkpointed(routes.toDF("src", "dst").groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n")))
+    ends = pairs.select(F.col("src").alias("airport"), F.lit(0).alias("i"), F.col("n").alias("o")).union(pairs.select("dst", "n", F.lit(0)))
+    degrees = ends.groupBy("airport").agg(F.sum("i").alias("in_degree"), F.sum("o").alias("out_degree"))
+    ranked = ordered_position(degrees, [(F.col("in_degree") + F.col("out_degree")).desc(), F.col("airport").asc()], "rank")
+    ranks = broadcast_if_small(ranked.select("airport", "rank"))
+    placed = pairs.join(ranks.toDF("src", "a"), "src").join(ranks.toDF("dst", "b"), "dst")
+    met = placed.groupBy(F.least("a", "b").alias("rank")).agg(F.sum("n").alias("met"))
+    total = pairs.agg(F.sum("n")).first()[0]
+    shares = running_total(ranked.join(met, "rank", "left").fillna(0, ["met"]), "rank", "met", "covered")
+    return shares.select("airport", "in_degree", "out_degree", F.col("rank").cast("int"), (F.col("covered") / F.lit(total)).alias("hub_share"))
+
+
+ROUTE_HUB_DEGREES_SQL = """
+WITH r AS (SELECT source_airport AS s, destination_airport AS d FROM air_routes WHERE s IS NOT NULL AND d IS NOT NULL),
+g AS (SELECT airport, sum(i) AS i, sum(o) AS o FROM (SELECT s AS airport, 0 AS i, 1 AS o FROM r UNION ALL SELECT d, 1, 0 FROM r) GROUP BY airport),
+k AS (SELECT *, row_number() OVER (ORDER BY i + o DESC, airport) AS rank FROM g),
+m AS (SELECT least(a.rank, b.rank) AS rank, count(*) AS n FROM r JOIN k a ON a.airport = s JOIN k b ON b.airport = d GROUP BY 1)
+SELECT airport, CAST(i AS BIGINT) AS in_degree, CAST(o AS BIGINT) AS out_degree, CAST(rank AS INTEGER) AS rank,
+       sum(coalesce(n, 0)) OVER (ORDER BY rank) / (SELECT count(*) FROM r) AS hub_share
+FROM k LEFT JOIN m USING (rank)
+"""
+
+
 def airport_pagerank(spark: SparkSession, base: str, rounds: int = 5) -> DataFrame:
     """Five-round PageRank over airports; routes with a null end are skipped."""
     vertices, edges = route_graph(spark, base)

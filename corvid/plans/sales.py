@@ -178,6 +178,24 @@ FROM steps
 """
 
 
+def sales_forecast_choice(spark: SparkSession, base: str) -> DataFrame:
+    """Three simple forecasts of each series scored on its test months, and the best named."""
+    return TS.score_forecasts(TS.holdout_split(prepared_series(spark, base), KEY), KEY, "sales")
+
+
+SALES_FORECAST_CHOICE_SQL = _PREPARED_SQL + """,
+tail AS (SELECT series_id, n_train, list(CAST(sales AS DOUBLE) ORDER BY t) AS y, count(sales) AS present
+         FROM split WHERE t < n_train AND t >= n_train - 13 GROUP BY series_id, n_train),
+h AS (SELECT series_id, y, sales, t - n_train AS h FROM split JOIN tail USING (series_id, n_train)
+      WHERE present = 13 AND t >= n_train AND sales IS NOT NULL),
+e AS (SELECT series_id, 1 AS i, 'last_value' AS method, y[13] - sales AS e FROM h
+      UNION ALL SELECT series_id, 2, 'same_month', y[h % 12 + 2] - sales FROM h
+      UNION ALL SELECT series_id, 3, 'seasonal_naive', y[13] + (h // 12) * (y[13] - y[1]) + y[h % 12 + 2] - y[1] - sales FROM h),
+s AS (SELECT series_id, i, method, CAST(count(*) AS INTEGER) AS n_scored, avg(abs(e)) AS mae, sqrt(avg(e * e)) AS rmse FROM e GROUP BY ALL)
+SELECT series_id, method, n_scored, mae, rmse, row_number() OVER (PARTITION BY series_id ORDER BY rmse, i) = 1 AS is_best FROM s
+"""
+
+
 def forecast_overlay_table(spark: SparkSession, base: str) -> DataFrame:
     """Train, test and seasonal-naive forecast values on one time axis."""
     split = TS.holdout_split(prepared_series(spark, base), KEY)

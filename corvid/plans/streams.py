@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from corvid.functions.parse import COUNT_PATTERN, published_time, whole_number_text
-from corvid.plans.posts import COUNT_COLUMNS
-from corvid.runtime import read_if_there, state_path, work_path
+from corvid.plans.posts import COUNT_COLUMNS, POST_TYPES
+from corvid.runtime import read_if_there, read_table, state_path, work_path
 from corvid.streaming import streams as S
+from corvid.streaming.replay import in_time_order
 from corvid.streaming.upsert import read_current, upsert_stream
 
 CHAT_SCHEMA = StructType([
@@ -29,8 +30,6 @@ POSTS_SCHEMA = StructType(
     + [StructField("landing_file", StringType()), StructField("ingested_at", TimestampNTZType())]
 )
 
-POST_TYPES = ["photo", "video", "status", "link", "event"]
-
 
 def _stream_path(base: str, table: str) -> str:
     """A pattern that matches the table whether it is one file or a folder of files."""
@@ -64,8 +63,48 @@ def chat_arrival_stamp(spark: SparkSession, base: str, state: str | None = None)
     return _run(spark, stamped, state or state_path(spark, "chat-arrival", base), mode="append")
 
 
+def chat_channel_sliding_counts(spark: SparkSession, base: str, state: str | None = None, slices: int = 3) -> DataFrame:
+    """Lines and words per channel in 10-second windows sliding every 5 seconds.
+
+    The feed is replayed in time order, so no line comes too late.  Each window is given
+    out once, when the feed is 10 minutes past its end; later ones are left out.  A call
+    with the ``state`` folder of an earlier one goes on from there.
+    """
+    root = state or work_path(spark, "channel-counts")
+    lines = read_table(spark, base, "chat_feed", ["channel", "sent_at", "value"])
+    for stream in in_time_order(lines, "sent_at", f"{root}/landing", slices):
+        S.run_to_table(S.finished_window_counts(stream, "channel", "sent_at", "value"), f"{root}/result", f"{root}/checkpoint", "append")
+    return spark.read.parquet(f"{root}/result").drop("batch")
+
+
+CHAT_CHANNEL_SLIDING_COUNTS_SQL = """
+WITH l AS (SELECT channel, CAST(to_timestamp(floor(epoch(sent_at) / 5) * 5) AS TIMESTAMP) AS s,
+                  CASE WHEN value IS NULL THEN 0 ELSE len(string_split(value, ' ')) END AS words FROM chat_feed),
+w AS (SELECT channel, s AS window_start, words FROM l UNION ALL SELECT channel, s - INTERVAL 5 SECOND, words FROM l)
+SELECT channel, window_start, window_start + INTERVAL 10 SECOND AS window_end, count(*) AS lines, CAST(sum(words) AS BIGINT) AS words
+FROM w GROUP BY channel, window_start
+HAVING window_start + INTERVAL 10 SECOND <= (SELECT max(sent_at) FROM chat_feed) - INTERVAL 10 MINUTE
+"""
+
+
 # ------------------------------------------------------------ landed posts
 
+def viral_post_alerts(spark: SparkSession, base: str, threshold: int = 3000, state: str | None = None, slices: int = 3) -> DataFrame:
+    """One alert per post: its first delivery with more than ``threshold`` reactions.
+
+    Deliveries are replayed in the order of their arrival.  Posts that have raised an alert
+    are remembered; a call with the ``state`` folder of an earlier one goes on from there
+    and returns the alerts of both.
+    """
+    root = state or work_path(spark, "viral-posts")
+    posts = read_table(spark, base, "posts", ["status_id", "page_id", "ingested_at", "num_reactions"])
+    for stream in in_time_order(posts, "ingested_at", f"{root}/landing", slices):
+        viral = stream.withColumn("reactions", whole_number_text("num_reactions")).drop("num_reactions").where(F.col("reactions") > threshold)
+        S.run_to_table(S.first_of_each_key(viral, "status_id", "ingested_at"), f"{root}/result", f"{root}/checkpoint", "append")
+    return spark.read.parquet(f"{root}/result").drop("batch")
+
+
+
 def validate_posts(landed: DataFrame) -> DataFrame:
     """Typed posts plus ``reason``: null for a good row, else the failed
     checks (publishing time, post type, count cells) joined by ';'."""
@@ -146,6 +185,13 @@ def _whole(c: str) -> str:
             f"THEN CAST(regexp_extract(trim({c}), '^[0-9]+') AS BIGINT) END AS {c}")
 
 
+VIRAL_POST_ALERTS_SQL = f"""
+SELECT status_id, any_value(page_id) AS page_id, min(ingested_at) AS ingested_at, arg_min(reactions, ingested_at) AS reactions
+FROM (SELECT status_id, page_id, ingested_at, {_whole("num_reactions").replace("AS num_reactions", "AS reactions")} FROM posts) p
+WHERE reactions > 3000 GROUP BY status_id
+"""
+
+
 POSTS_LANDING_INGEST_SQL = f"""
 SELECT DISTINCT status_id, page_id, lower(trim(status_type)) AS status_type,
        try_strptime(status_published, '%m/%d/%Y %H:%M') AS published_at,

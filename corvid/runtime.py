@@ -56,9 +56,9 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
-def work_path(spark: SparkSession, label: str) -> str:
-    """A new, unique folder name under the shared folder for one job run."""
-    return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+def work_path(spark: SparkSession, label: str, folder: str | None = None) -> str:
+    """A new, unique folder name for one job run, under the shared folder or ``folder``."""
+    return f"{folder or shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def state_path(spark: SparkSession, label: str, source: str) -> str:

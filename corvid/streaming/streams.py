@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+from typing import TYPE_CHECKING
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 from pyspark.sql.types import StructType
 
-from corvid.functions.text import space_pieces
+from corvid.functions.text import space_pieces, word_count
+
+if TYPE_CHECKING:
+    import pandas as pd
 
 
 def file_stream(spark: SparkSession, path: str, schema: StructType | str, fmt: str = "parquet",
@@ -52,6 +59,55 @@ def sliding_word_counts(stream: DataFrame, time_col: str, size: str = "10 second
     return counted.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "count")
 
 
+def as_instant(c: Column | str) -> Column:
+    """A time without zone as the instant that it names in UTC.  Watermarks need instants;
+    a plain cast would shift or merge hours in zones that change their clocks."""
+    return F.concat(F.col(c).cast("string") if isinstance(c, str) else c.cast("string"), F.lit("Z")).cast("timestamp")
+
+
+def as_local(instant: Column) -> Column:
+    """The time without zone that ``as_instant`` was made from."""
+    seconds = (F.unix_micros(instant) / F.lit(1_000_000).cast("decimal(7,0)")).cast("decimal(18,6)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
+
+
+def finished_window_counts(stream: DataFrame, key: str, time_col: str, text_col: str, size: str = "10 seconds",
+                           slide: str = "5 seconds", lateness: str = "10 minutes") -> DataFrame:
+    """Rows and words per key and event-time window, each window given out once.
+
+    A window is finished when its end is at least ``lateness`` before the latest time
+    seen; only then is it given out, and its state is dropped.  Rows of finished windows
+    would be lost, so the stream must bring rows at most ``lateness`` out of order.
+    Run it in append mode."""
+    timed = stream.select(key, as_instant(time_col).alias("__at"), word_count(text_col).alias("__words"))
+    windows = timed.withWatermark("__at", lateness).groupBy(key, F.window("__at", size, slide).alias("__w"))
+    counted = windows.agg(F.count(F.lit(1)).alias("lines"), F.sum("__words").cast("bigint").alias("words"))
+    return counted.select(key, as_local(F.col("__w.start")).alias("window_start"),
+                          as_local(F.col("__w.end")).alias("window_end"), "lines", "words")
+
+
+def first_of_each_key(stream: DataFrame, key: str, time_col: str) -> DataFrame:
+    """The earliest row of every key, given out in the batch that brings it.
+
+    Keys are remembered in the stream's checkpoint, so no later row of a key comes out
+    again, after a restart neither.  The stream must bring rows in the order of
+    ``time_col``, batch by batch.  State holds one flag per key: filter first.  Run it in
+    append mode."""
+
+    def first(_: tuple, batches: Iterator[pd.DataFrame], known: GroupState) -> Iterator[pd.DataFrame]:
+        if known.exists:
+            return
+        earliest = None
+        for rows in batches:
+            row = rows.nsmallest(1, time_col)
+            if earliest is None or row[time_col].iloc[0] < earliest[time_col].iloc[0]:
+                earliest = row
+        known.update((True,))
+        yield earliest
+
+    return stream.groupBy(key).applyInPandasWithState(first, stream.schema, "known boolean", "append", "NoTimeout")
+
+
 def arrival_stamp(stream: DataFrame, name: str = "arrived_at") -> DataFrame:
     """Stamp each row with the processing time of the micro-batch that read it."""
     return stream.withColumn(name, F.current_timestamp())
