@@ -5,17 +5,19 @@ similar sets must share a shingle among the rarest fifth of each (plus one), so
 meet under those shingles.  Where several meet, a signature tree is built: its leaves
 are token bitmaps, and a node holds the bitmaps of its members combined by OR and the
 range of their sizes.  Two trees are walked together, and a pair of nodes is left out
-when its greatest possible overlap is too small.  Pairs that remain are checked exactly.
+when its greatest possible overlap is too small.  Classes left with a possible partner are
+compared by their whole sets.
 
 The result is groups of linked texts, so members of one group need no further pairs.
 First, in a few turns, every class is tried against one other that it shares a rare
 shingle with; that alone joins most of a large group of near copies.  The trees then
-look only for links between different groups.
+look only for links between different groups, and report no more of them than join those
+groups: the number of links follows the number of texts, not of pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -78,6 +80,11 @@ def _bitmap(found: np.ndarray) -> bytes:
     return np.packbits(bits, bitorder="little").tobytes()
 
 
+def _node(found: np.ndarray) -> int:
+    """The class of a set: a hash of its shingles."""
+    return int(mix(np.array([np.add.reduce(mix(found))]) + np.uint64(len(found)))[0].view(np.int64))
+
+
 def _classes(texts: DataFrame, kind: str) -> DataFrame:
     """Each text's class (a hash of its set), set size and bitmap; no rows for empty sets."""
 
@@ -86,7 +93,7 @@ def _classes(texts: DataFrame, kind: str) -> DataFrame:
             sizes, nodes, bits = [], [], []
             for found in shingle_sets(batch.column("text")):
                 sizes.append(len(found))
-                nodes.append(int(mix(np.array([np.add.reduce(mix(found))]) + np.uint64(len(found)))[0].view(np.int64)) if len(found) else None)
+                nodes.append(_node(found) if len(found) else None)
                 bits.append(_bitmap(found) if len(found) else None)
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(bits, pa.binary())], ["id", "n", "node", "bits"])
 
@@ -104,9 +111,9 @@ def _rare_shingles(texts: DataFrame, place: np.ndarray) -> DataFrame:
                     # Rank by bucket load, then by hash: the same order in every set.
                     ranked = np.sort(place[(found >> np.uint64(50)).astype(np.int64)] << np.uint64(50) | found & np.uint64((1 << 50) - 1))
                     tokens.append(ranked[: len(found) - -(-SIMILAR * len(found) // 100) + 1])
-                    nodes.append(mix(np.array([np.add.reduce(mix(found))]) + np.uint64(len(found)))[0])
+                    nodes.append(_node(found))
                     counts.append(len(tokens[-1]))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(tokens).view(np.int64)), pa.array(np.repeat(np.array(nodes, np.uint64).view(np.int64), counts))], ["token", "node"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(tokens).view(np.int64)), pa.array(np.repeat(np.array(nodes, np.int64), np.array(counts, np.int64)))], ["token", "node"])
 
     return texts.select("text").mapInArrow(run, "token long, node long")
 
@@ -154,49 +161,92 @@ class _Tree:
         return (i, j) if len(self.levels) > 1 else (i[:0], j[:0])
 
 
-def _tree_candidates(members: DataFrame) -> DataFrame:
-    """Possible links between different groups among the classes under each key.
-    ``members``: ``key``, ``token``, ``own``, ``other``, ``node``, ``root``, ``early``,
-    ``n`` and ``bits``.
-
-    Two classes may meet under many shingles and in several blocks.  They are reported
-    where both first meet, as far as their ``early`` shingles show it."""
-
-    def first_meeting(a: dict, b: dict) -> bool:
-        if a["own"] == b["own"] != a["other"]:  # these two also meet in their own block
-            return False
-        return min(a["early"] & b["early"], default=a["token"]) >= a["token"]
-
-    def search(groups: list[dict]) -> tuple[list[int], list[int]]:
-        for x in groups:
-            x["early"] = frozenset(x["early"])
-        widths = np.array([len(x["bits"]) for x in groups])
-        found: tuple[list[int], list[int]] = ([], [])
-        for width in np.unique(widths):  # sets of similar size have bitmaps at most twice as wide
-            some = sorted((x for x, w in zip(groups, widths, strict=True) if w in (width, 2 * width)), key=lambda x: x["n"])
-            bits = np.stack([_fold(np.frombuffer(x["bits"], np.uint8), width) for x in some])
-            i, j = _Tree(np.array([x["n"] for x in some]), bits.view(np.uint64)).pairs()
-            for a, b in zip(i.tolist(), j.tolist(), strict=True):
-                if some[a]["root"] != some[b]["root"] and len(some[a]["bits"]) == width and first_meeting(some[a], some[b]):
-                    found[0].append(some[a]["node"])
-                    found[1].append(some[b]["node"])
-        return found
+def _pairs(rows: list[dict]) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the pairs of classes under one key that may be similar and belong to
+    different groups, each pair only where both classes first meet as far as their ``early``
+    shingles show it."""
+    token = rows[0]["token"]
+    widths = np.array([len(x["bits"]) for x in rows])
+    root, own, other, n = (np.array([x[name] for x in rows]) for name in ("root", "own", "other", "n"))
+    left, right = np.full((len(rows), EARLY), token), np.full((len(rows), EARLY), token + 1)
+    for i, row in enumerate(rows):
+        before = [x for x in row["early"] if x < token]
+        left[i, : len(before)] = right[i, : len(before)] = before
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    for width in np.unique(widths):  # sets of similar size have bitmaps at most twice as wide
+        some = np.flatnonzero((widths == width) | (widths == 2 * width))
+        some = some[np.argsort(n[some], kind="stable")]
+        bits = np.stack([_fold(np.frombuffer(rows[i]["bits"], np.uint8), width) for i in some])
+        i, j = (some[x] for x in _Tree(n[some], bits.view(np.uint64)).pairs())
+        met = (own[i] == own[j]) & (own[i] != other[i])  # these two also meet in their own block
+        fits = (root[i] != root[j]) & (widths[i] == width) & ~met
+        i, j = i[fits], j[fits]
+        for at in range(0, len(i), 4096):
+            a, b = i[at : at + 4096], j[at : at + 4096]
+            first = ~(left[a][:, :, None] == right[b][:, None]).any((1, 2))
+            found.append((a[first], b[first]))
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+
+
+def _partners(rows: list[dict]) -> tuple[list[int], list[int]]:
+    """The key with each class under it that may be similar to another."""
+    nodes = [rows[i]["node"] for i in np.unique(np.concatenate(_pairs(rows))).tolist()]
+    return [rows[0]["key"]] * len(nodes), nodes
+
+
+def _similar(a: np.ndarray, b: np.ndarray) -> bool:
+    shared = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * shared >= SIMILAR * (len(a) + len(b) - shared)
+
+
+def _joining_links(rows: list[dict]) -> tuple[list[int], list[int]]:
+    """Links between the classes under one key: no more than join their groups."""
+    joined: dict[int, int] = {}
+
+    def group(x: int) -> int:
+        while x in joined:
+            x = joined[x]
+        return x
+
+    links: tuple[list[int], list[int]] = ([], [])
+    for i, j in zip(*(x.tolist() for x in _pairs(rows)), strict=True):
+        a, b = group(rows[i]["root"]), group(rows[j]["root"])
+        if a != b and _similar(*(np.frombuffer(rows[x]["shingles"], np.uint64) for x in (i, j))):
+            joined[a] = b
+            links[0].append(rows[i]["node"])
+            links[1].append(rows[j]["node"])
+    return links
+
+
+def _by_key(members: DataFrame, search: Callable[[list[dict]], tuple[list[int], list[int]]], names: list[str]) -> DataFrame:
+    """Apply ``search`` to the members of each key and return its two columns of numbers."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[dict] = []
         for batch in batches:
-            a, b = [], []
             for row in batch.to_pylist():
                 if held and held[0]["key"] != row["key"]:
-                    for to, more in zip((a, b), search(held), strict=True):
-                        to += more
+                    yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in search(held)], names)
                     held = []
                 held.append(row)
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
         if held:
-            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in search(held)], ["a", "b"])
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in search(held)], names)
+
+    return members.repartition("key").sortWithinPartitions("key").mapInArrow(run, ", ".join(f"{x} long" for x in names))
+
+
+def _shingles(wanted: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """The whole set of each class in ``wanted``, as sorted 64-bit hashes."""
 
-    return members.repartition("key").sortWithinPartitions("key").mapInArrow(run, "a long, b long")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            found = [x for x in shingle_sets(batch.column("text")) if len(x)]
+            yield pa.RecordBatch.from_arrays([pa.array([_node(x) for x in found], pa.int64()), pa.array([x.tobytes() for x in found], pa.binary())], ["node", "shingles"])
+
+    wanted = checkpointed(wanted.distinct())
+    ids = checkpointed(nodes.join(wanted, "node").select("id").distinct())
+    found = texts.join(broadcast_if_small(ids), "id").select("text").mapInArrow(run, "node long, shingles binary")
+    return checkpointed(found.join(wanted, "node", "left_semi").dropDuplicates(["node"]))
 
 
 @F.arrow_udf(BooleanType())
@@ -212,21 +262,16 @@ def _may_link(n: pa.Array, bits: pa.Array, m: pa.Array, others: pa.Array) -> pa.
 
 
 @F.arrow_udf(BooleanType())
-def _linked(text: pa.Array, other: pa.Array) -> pa.Array:
-    found = []
-    for pairs in slices([pa.RecordBatch.from_arrays([text, other], ["text", "other"])], max_bytes=1 << 18):
-        for a, b in zip(shingle_sets(pairs.column(0)), shingle_sets(pairs.column(1)), strict=True):
-            shared = len(np.intersect1d(a, b, assume_unique=True))
-            found.append(100 * shared >= SIMILAR * (len(a) + len(b) - shared))
-    return pa.array(found, pa.bool_())
+def _linked(shingles: pa.Array, others: pa.Array) -> pa.Array:
+    pairs = zip(shingles, others, strict=True)
+    return pa.array([_similar(*(np.frombuffer(x.as_buffer(), np.uint64) for x in pair)) for pair in pairs], pa.bool_())
 
 
 def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs of classes that are similar, checked on one text of each."""
-    needed = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct().join(nodes.select("node", "id"), "node")
-    found = checkpointed(texts.join(broadcast_if_small(checkpointed(needed)), "id").select("node", "text").dropDuplicates(["node"]))
-    both = pairs.join(found.toDF("a", "text"), "a").join(found.toDF("b", "other"), "b")
-    return checkpointed(both.where(_linked("text", "other")).select("a", "b"))
+    """The pairs of classes that are similar.  Each class is in few pairs."""
+    found = _shingles(pairs.select(F.col("a").alias("node")).union(pairs.select("b")), nodes, texts)
+    both = pairs.join(found.toDF("a", "shingles"), "a").join(found.toDF("b", "others"), "b")
+    return checkpointed(both.where(_linked("shingles", "others")).select("a", "b"))
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -274,8 +319,11 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     early = meeting.select("node", "token", place.alias("place")).where(F.col("place") <= EARLY).groupBy("node").agg(F.collect_list("token").alias("early"))
     members = meeting.withColumn("own", F.pmod(F.xxhash64("node"), blocks).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
     members = members.withColumn("key", F.xxhash64("token", F.least("own", "other"), F.greatest("own", "other")))
-    candidates = checkpointed(_tree_candidates(members.join(signed.join(early, "node"), "node")).distinct())
-    every = components(links.union(_verified(candidates, nodes, texts)))
+    members = checkpointed(members.join(signed.join(early, "node"), "node"))
+    # Only classes with a possible partner under a key are compared there by their whole sets.
+    partners = checkpointed(_by_key(members, _partners, ["key", "node"]))
+    whole = members.join(partners, ["key", "node"]).join(_shingles(partners.select("node"), nodes, texts), "node")
+    every = components(links.union(_by_key(whole, _joining_links, ["a", "b"])))
 
     placed = sets.join(every, "node", "left").select("id", "n", F.coalesce("root", "node").alias("root"))
     least = placed.where("root is not null").groupBy("root").agg(F.min("id").alias("least"))

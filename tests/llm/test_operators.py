@@ -245,3 +245,18 @@ def test_quality_and_toxicity_on_held_out_texts(spark):
     assert np.mean([(r.t >= 0.5) == y for r, y in zip(got, rude[600:])]) > 0.97
     assert all(0 <= r.q <= 1 and 0 <= r.t <= 1 for r in got) and got[-1].t < 0.5
     assert insults.fit([], []).slope == 0 and Counter(quality.score_texts(table.select("text").limit(3).toArrow()["text"].combine_chunks(), quality.fit([], [])).tolist()) == {0.5: 3}
+
+
+def test_links_grow_with_the_members_of_a_group():
+    rng = np.random.default_rng(6)
+    base = rng.integers(0, 1 << 63, 200, dtype=np.uint64)
+
+    def links(n):
+        rows = []
+        for i in range(n):
+            found = np.unique(np.append(base[rng.random(200) > 0.03], rng.integers(0, 1 << 63, 5, dtype=np.uint64)))
+            rows.append({"key": 1, "token": 5, "own": 0, "other": 0, "node": i, "root": i, "early": [5], "n": len(found), "bits": similarity_join._bitmap(found), "shingles": found.tobytes()})
+        assert similarity_join._partners(rows) == ([1] * n, list(range(n)))
+        return len(similarity_join._joining_links(rows)[0])
+
+    assert [links(n) for n in (100, 200, 400)] == [99, 199, 399]
