@@ -7,12 +7,13 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corvid.llm import bpe, decontaminate, insults, languages, line_runs, passages, pseudonyms, quality, samples, similarity_join, token_alignment, url_rules, vector_search
-from corvid.runtime import read_table
+from corvid.runtime import read_if_there, read_table, shared_dir
 
 
 def encode_texts(spark: SparkSession, base: str) -> DataFrame:
@@ -84,10 +85,19 @@ def find_repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     return found.select(F.col("id").alias("doc_id"), "start", "stop", "n_words", F.col("first_id").alias("first_doc_id"))
 
 
+def _stored_key(spark: SparkSession) -> str:
+    """The random key that this cluster's shared folder keeps; made on first use."""
+    path = f"{shared_dir(spark)}/pseudonym-key"
+    if read_if_there(spark, path) is None:
+        spark.createDataFrame([(secrets.token_hex(32),)], "key string").coalesce(1).write.parquet(path)
+    return spark.read.parquet(path).first().key
+
+
 def pseudonymise_documents(spark: SparkSession, base: str) -> DataFrame:
     """Every document with personal data replaced by pseudonyms.  The secret key is the
-    session setting ``spark.corvid.pseudonym.key``."""
-    key = spark.conf.get("spark.corvid.pseudonym.key", "")
+    session setting ``spark.corvid.pseudonym.key``, or else one that is made once and kept
+    in the shared folder."""
+    key = spark.conf.get("spark.corvid.pseudonym.key", "") or _stored_key(spark)
     docs = read_table(spark, base, "documents", ["doc_id", "text"])
     return docs.select("doc_id", pseudonyms.pseudonymise(F.col("text"), key).alias("found")).select("doc_id", "found.text", "found.n_replaced")
 

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 ROUNDS = 8
 _NAME = r"[\p{L}\p{N}._%+-]"
-EMAIL = rf"(?<!{_NAME}){_NAME}++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{{2,}}"
+# At most 64 characters and 127 parts, as in valid addresses: work and stack depth stay bounded.
+EMAIL = rf"(?<!{_NAME}){_NAME}{{1,64}}+@(?:[A-Za-z0-9-]{{1,63}}\.){{1,126}}[A-Za-z]{{2,63}}"
 ADDRESS = r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])"
 _DAYS = "|".join(rf"[0-9]{{4}}{x}[0-9]{{1,2}}{x}[0-9]{{1,2}}|[0-9]{{1,2}}{x}[0-9]{{1,2}}{x}[0-9]{{4}}" for x in ("-", "/", r"\."))
 DATE = rf"(?<![0-9]|[0-9][./-])(?:{_DAYS})(?![0-9]|[./-][0-9])"

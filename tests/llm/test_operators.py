@@ -14,7 +14,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from corvid.llm import bpe, decontaminate, insults, languages, line_runs, passages, pseudonyms, quality, similarity_join, vector_search
+from corvid.llm import bpe, decontaminate, insults, jobs, languages, line_runs, passages, pseudonyms, quality, similarity_join, vector_search
 from corvid.llm.components import components
 
 WORDS = re.compile(r"[0-9A-Za-z\u0080-\U0010ffff]+")
@@ -260,3 +260,17 @@ def test_links_grow_with_the_members_of_a_group():
         return len(similarity_join._joining_links(rows)[0])
 
     assert [links(n) for n in (100, 200, 400)] == [99, 199, 399]
+
+
+def test_pseudonyms_of_odd_addresses(spark):
+    # Made-up addresses: very many parts, a very long name, and an ordinary one behind it.
+    texts = ["a@" + "b." * 5000 + "com", "x" * 20_000 + "@b.com", "see jo.doe@mail.example.com."]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, text string")
+    got = {r.i: r.x for r in rows.select("i", pseudonyms.pseudonymise(F.col("text"), "key")["text"].alias("x")).collect()}
+    assert len(got[0]) == len(texts[0]) and got[1] == texts[1]
+    assert got[2] != texts[2] and re.fullmatch(r"see [a-z]{2}\.[a-z]{3}@mail\.example\.com\.", got[2])
+
+
+def test_a_missing_key_is_made_once(spark):
+    key = jobs._stored_key(spark)
+    assert len(key) == 64 and key == jobs._stored_key(spark)
