@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corvid.operators.relational import ordered_position
-from corvid.runtime import broadcast_if_small
+from corvid.runtime import broadcast_if_small, checkpointed
 
 
 def dense_index(df: DataFrame, column: str, name: str) -> DataFrame:
@@ -37,7 +37,27 @@ def fit_als(train: DataFrame, user: str = "u", item: str = "i", rating: str = "r
 
 
 SPARE = 20
-"""How many more recommendations to ask for, so that ties at the last place are seen."""
+"""How many more recommendations to ask for at first, so that ties at the last place are seen."""
+
+
+def recommendations(model: ALSModel, owner: str, n: int, spare: int = SPARE) -> DataFrame:
+    """``recommendFor*`` lists that hold everything tied with the ``n``-th place.
+
+    ``owner`` is ``user`` or ``item``.  Owners whose list ends within such a tie are asked
+    again for four times as many, until every tie is whole."""
+    for_all, for_some = {"user": (model.recommendForAllUsers, model.recommendForUserSubset),
+                         "item": (model.recommendForAllItems, model.recommendForItemSubset)}[owner]
+    ask = n + spare
+    lists, whole = checkpointed(for_all(ask)), None
+    while True:
+        scores = F.col("recommendations.rating")
+        cut = (F.size(scores) >= ask) & (F.get(scores, n - 1) == F.get(scores, ask - 1))
+        whole = lists.where(~cut) if whole is None else whole.union(lists.where(~cut))
+        open_ = lists.where(cut)
+        if open_.isEmpty():
+            return whole
+        ask *= 4
+        lists = checkpointed(for_some(open_.drop("recommendations"), ask))
 
 
 def top_n(recs: DataFrame, owner: str, other: str, n: int, n_col: str = "recommendations") -> DataFrame:

@@ -204,7 +204,7 @@ def book_rank_for_user(spark: SparkSession, base: str, user: int | None = None)
 def book_top_items_per_user(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
     """Top ``n`` books by predicted score for every training user."""
     model, _, _, users, books = _fit(spark, base)
-    top = R.top_n(model.recommendForAllUsers(n + R.SPARE), "u", "i", n)
+    top = R.top_n(R.recommendations(model, "user", n), "u", "i", n)
     return (R.attach_index(R.attach_index(top, users, "u"), books, "i")
             .select("user_id", "rank", "book_id", "score"))
 
@@ -212,6 +212,6 @@ def book_top_items_per_user(spark: SparkSession, base: str, n: int = 5) -> DataF
 def book_top_users_per_item(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
     """Top ``n`` users by predicted score for every training book."""
     model, _, _, users, books = _fit(spark, base)
-    top = R.top_n(model.recommendForAllItems(n + R.SPARE), "i", "u", n)
+    top = R.top_n(R.recommendations(model, "item", n), "i", "u", n)
     return (R.attach_index(R.attach_index(top, users, "u"), books, "i")
             .select("book_id", "rank", "user_id", "score"))

@@ -13,7 +13,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from corvid.functions.parse import COUNT_PATTERN, published_time, whole_number_text
 from corvid.plans.posts import COUNT_COLUMNS, POST_TYPES
-from corvid.runtime import read_if_there, read_table, state_path, work_path
+from corvid.runtime import read_if_there, read_table, stream_state_path, work_path
 from corvid.streaming import streams as S
 from corvid.streaming.replay import in_time_order
 from corvid.streaming.upsert import read_current, upsert_stream
@@ -36,8 +36,12 @@ def _stream_path(base: str, table: str) -> str:
     return f"{base.rstrip('/')}/{table}.parque[t]"
 
 
-def _chat_stream(spark: SparkSession, base: str) -> DataFrame:
-    return S.file_stream(spark, _stream_path(base, "chat_feed"), CHAT_SCHEMA, "parquet", files_per_trigger=1)
+FILES_PER_BATCH = 1000
+"""Every batch publishes the whole result or table anew, so a batch takes many files."""
+
+
+def _chat_stream(spark: SparkSession, base: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    return S.file_stream(spark, _stream_path(base, "chat_feed"), CHAT_SCHEMA, "parquet", files_per_batch)
 
 
 def _run(spark: SparkSession, result: DataFrame, root: str, mode: str = "complete") -> DataFrame:
@@ -49,18 +53,18 @@ def _run(spark: SparkSession, result: DataFrame, root: str, mode: str = "complet
 
 def chat_word_counts_stream(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
     """Running count of every word over the chat feed read as a stream."""
-    return _run(spark, S.word_counts(_chat_stream(spark, base)), state or state_path(spark, "chat-word-counts", base))
+    return _run(spark, S.word_counts(_chat_stream(spark, base)), state or stream_state_path(spark, "chat-word-counts", base, "chat_feed"))
 
 
 def chat_sliding_word_counts(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
     """Word counts in 10-second event-time windows sliding every 5 seconds."""
-    return _run(spark, S.sliding_word_counts(_chat_stream(spark, base), "sent_at"), state or state_path(spark, "chat-sliding-counts", base))
+    return _run(spark, S.sliding_word_counts(_chat_stream(spark, base), "sent_at"), state or stream_state_path(spark, "chat-sliding-counts", base, "chat_feed"))
 
 
 def chat_arrival_stamp(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
     """Every chat line with the processing time of the micro-batch that read it."""
     stamped = S.arrival_stamp(_chat_stream(spark, base).select("line_id", "sent_at", "value"))
-    return _run(spark, stamped, state or state_path(spark, "chat-arrival", base), mode="append")
+    return _run(spark, stamped, state or stream_state_path(spark, "chat-arrival", base, "chat_feed"), mode="append")
 
 
 def chat_channel_sliding_counts(spark: SparkSession, base: str, state: str | None = None, slices: int = 3) -> DataFrame:
@@ -166,7 +170,7 @@ def posts_landing_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Load the landed post file (declared schema) into the clean posts table,
     quarantining rows that fail validation."""
     landed = spark.read.schema(POSTS_SCHEMA).parquet(f"{base.rstrip('/')}/posts.parquet")
-    root = state_path(spark, "posts-ingest", base)
+    root = stream_state_path(spark, "posts-ingest", base, "posts")
     return ingest_landed_posts(landed, f"{root}/clean", f"{root}/quarantine")
 
 
@@ -200,11 +204,11 @@ FROM posts WHERE {_ingest_sql_where(True)}
 """
 
 
-def posts_latest_upsert(spark: SparkSession, base: str, files_per_batch: int = 1) -> DataFrame:
+def posts_latest_upsert(spark: SparkSession, base: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Merge good landed rows, batch by batch, into a table keyed by
     status_id holding each post's newest delivery and its delivery count."""
     landed = S.file_stream(spark, _stream_path(base, "posts"), POSTS_SCHEMA, "parquet", files_per_batch)
-    return latest_posts_from_stream(spark, landed, state_path(spark, "posts-latest", base))
+    return latest_posts_from_stream(spark, landed, stream_state_path(spark, "posts-latest", base, "posts"))
 
 
 UPSERT_COLUMNS = ["page_id", "status_type", "published_at", *COUNT_COLUMNS]

@@ -15,6 +15,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(base: str, name: str) -> str:
@@ -67,6 +68,17 @@ def state_path(spark: SparkSession, label: str, source: str) -> str:
     return f"{shared_dir(spark)}/{label}-{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:12]}"
 
 
+def stream_state_path(spark: SparkSession, label: str, base: str, name: str) -> str:
+    """The folder in which a stream over a table keeps its progress and result.
+
+    It belongs to the table's oldest file: a table that grows keeps its folder, and one
+    that was replaced under the same path gets a new one, so old and new rows never mix.
+    """
+    files = spark.read.parquet(table_path(base, name)).select("_metadata.file_modification_time", "_metadata.file_path")
+    oldest = files.agg(F.min(F.struct(*files.columns)).cast("string")).first()[0]
+    return state_path(spark, label, f"{table_path(base, name)} {oldest}")
+
+
 def read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None if nothing is there.  A table that cannot
     be read is an error, not a missing one."""
@@ -92,6 +104,4 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     """Hint ``df`` for broadcast only after counting it: the side is shipped
     to every executor only when its size is proven to be at most
     ``max_rows``; otherwise the join stays a shuffle join."""
-    from pyspark.sql import functions as F
-
     return F.broadcast(df) if df.count() <= max_rows else df

@@ -17,13 +17,17 @@ from pyspark.sql.types import StringType, StructField, StructType
 _CSV_EXACT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def csv_scan_strings(spark: SparkSession, path: str, columns: Sequence[str] | None = None, header: bool = True) -> DataFrame:
+def csv_scan_strings(spark: SparkSession, path: str, columns: Sequence[str] | None = None, header: bool = True,
+                     one_line_rows: bool = False) -> DataFrame:
     """Read CSV with every column as a string.
 
+    Quoted cells may hold line breaks; each file is then read by one task.  Files without
+    such cells can be split over tasks: say so with ``one_line_rows``.
+
     With ``header`` the first line names the columns; otherwise ``columns``
     must name them in file order.
     """
-    reader = spark.read.options(**_CSV_EXACT).option("header", str(header).lower())
+    reader = spark.read.options(**_CSV_EXACT).option("header", str(header).lower()).option("multiLine", str(not one_line_rows).lower())
     if columns is not None:
         reader = reader.schema(StructType([StructField(c, StringType()) for c in columns]))
     return reader.csv(path)

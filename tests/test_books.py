@@ -5,6 +5,7 @@ import re
 from pyspark.ml.feature import HashingTF, StopWordsRemover
 from pyspark.sql import functions as F
 
+from corvid.operators import recommend as R
 from corvid.plans import books
 
 
@@ -75,3 +76,20 @@ def test_recommendations_are_ranked(spark, small):
     assert preds == sorted(preds, reverse=True)
     items = books.book_top_users_per_item(spark, small)
     assert items.groupBy("book_id", "rank").count().where("count > 1").count() == 0
+
+
+def test_ties_of_any_length_are_kept_whole(spark):
+    """Made up: owner 1 rates 200 items alike, owner 2 none."""
+    class Model:
+        def recommendForAllUsers(self, n, users=(1, 2)):
+            score = {1: lambda i: 9.0 if i == 150 else 5.0, 2: lambda i: float(i)}
+            best = lambda u: sorted(((i, score[u](i)) for i in range(200)), key=lambda x: (-x[1], -x[0]))[:n]
+            return spark.createDataFrame([(u, best(u)) for u in users], "u int, recommendations array<struct<i:int,rating:float>>")
+
+        def recommendForUserSubset(self, users, n):
+            return self.recommendForAllUsers(n, [r.u for r in users.collect()])
+
+        recommendForAllItems = recommendForItemSubset = None
+
+    top = R.top_n(R.recommendations(Model(), "user", 3, spare=2), "u", "i", 3).collect()
+    assert sorted((r.u, r["rank"], r.i) for r in top) == [(1, 1, 150), (1, 2, 0), (1, 3, 1), (2, 1, 199), (2, 2, 198), (2, 3, 197)]

@@ -56,7 +56,11 @@ def test_linear_regression_closed_form(spark, medium):
 
 def test_tree_regression_laws(spark, small):
     r = PM.loves_tree_regression(spark, small).first()
-    assert r["test_r2"] <= 1 and r["test_mse"] >= 0 and r["n_test"] > 0
+    _, test = PM._split(PM._loves_rows(spark, small), 0.3)
+    spread = test.agg(F.var_pop("loves")).first()[0]
+    assert r["n_test"] == test.count()
+    assert r["test_mse"] < spread  # better than always answering the mean
+    assert r["test_r2"] == pytest.approx(1 - r["test_mse"] / spread, rel=1e-6)
 
 
 def test_actual_vs_predicted_counts(spark, small):

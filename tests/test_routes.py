@@ -13,10 +13,10 @@ def test_busy_routes_export_matches_sql(spark, request, which):
     assert_matches_sql(out, routes.BUSY_ROUTES_SQL, base)
 
 
-def test_busy_routes_export_writes_one_sorted_file(spark, small, tmp_path):
+def test_busy_routes_export_writes_one_sorted_file(spark, odd, tmp_path):
     target = str(tmp_path / "export")
-    routes.busy_routes_export(spark, small, path=target)
-    routes.busy_routes_export(spark, small, path=target)  # a rerun replaces, never appends
+    routes.busy_routes_export(spark, odd, path=target)
+    routes.busy_routes_export(spark, odd, path=target)  # a rerun replaces, never appends
     import glob
 
     files = glob.glob(target + "/*.csv")
@@ -24,8 +24,8 @@ def test_busy_routes_export_writes_one_sorted_file(spark, small, tmp_path):
     lines = open(files[0]).read().splitlines()
     assert lines[0] == "src,dst,count,source_color,destination_color"
     counts = [int(line.split(",")[2]) for line in lines[1:]]
-    assert counts == sorted(counts, reverse=True)
-    assert len(counts) == routes.busy_routes_export(spark, small, path=target).count()
+    assert len(counts) > 1 and counts == sorted(counts, reverse=True)
+    assert len(counts) == routes.busy_routes_export(spark, odd, path=target).count()
 
 
 @pytest.mark.parametrize("name", ["route_graph_size", "route_pair_counts"])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from corvid.sources import files as S
 
 # Made-up cells with outer spaces, quotes, commas, tabs and a null.
-ROWS = [("a", " padded ", "1,204"), ("b", 'say "hi"', "12.0"), ("c", "tab\there", None)]
+ROWS = [("a", " padded ", "1,204"), ("b", 'say "hi"', "12.0"), ("c", "tab\there", None), ("d", "two\nlines", "1")]
 SCHEMA = "k string, text string, n string"
 
 
@@ -30,6 +30,8 @@ def test_single_export_is_one_sorted_headered_file(spark, tmp_path):
     assert lines[0] == "g,id" and [int(x.split(",")[1]) for x in lines[1:]] == list(range(99, -1, -1))
     typed = S.csv_scan_inferred(spark, out, schema="g long, id long")
     assert typed.count() == 100 and dict(typed.dtypes)["id"] == "bigint"
+    guessed = S.csv_scan_inferred(spark, out)
+    assert guessed.dtypes == [("g", "int"), ("id", "int")] and sorted(guessed.collect()) == sorted(typed.collect())
 
 
 def test_text_sink_orders_lines_and_text_scan_reads_them(spark, tmp_path):
@@ -46,4 +48,4 @@ def test_text_sink_orders_lines_and_text_scan_reads_them(spark, tmp_path):
 def test_sql_over_named_frames(spark):
     df = spark.createDataFrame(ROWS, SCHEMA)
     out = S.sql_over_view(spark, "SELECT count(*) AS n FROM {t} WHERE n IS NOT NULL", t=df)
-    assert out.first()["n"] == 2
+    assert out.first()["n"] == 3

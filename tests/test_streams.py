@@ -29,6 +29,7 @@ def test_arrival_stamp_one_value_per_batch(spark, small):
     got = streams.chat_arrival_stamp(spark, small)
     assert got.where("arrived_at IS NULL").count() == 0
     assert got.count() == chat.chat_lines(spark, small).count()
+    assert got.select("arrived_at").distinct().count() == 1  # one file, one batch
 
 
 def _write_batches(spark, src, folder, n_files):
@@ -102,3 +103,16 @@ def test_merge_takes_a_new_stream_on_an_existing_table(spark, tmp_path):
     for key, at in (("a", 1), ("b", 1), ("a", 2), ("a", 2)):
         merge_latest(spark.createDataFrame([(key, at, at * 10)], "k string, at long, v long"), table, "k", "at", ["v"])
     assert {r["k"]: (r["v"], r["delivered"]) for r in read_current(spark, table).collect()} == {"a": (20, [1, 2]), "b": (10, [1])}
+
+
+def test_a_replaced_table_gives_a_fresh_result(spark, tmp_path):
+    from corvid.plans import streams as jobs
+
+    def put(words, mode):
+        lines = spark.createDataFrame([(1, None, "c", "s", words)], jobs.CHAT_SCHEMA)
+        lines.write.mode(mode).parquet(f"{tmp_path}/chat_feed.parquet")
+        return {r["word"]: r["count"] for r in jobs.chat_word_counts_stream(spark, str(tmp_path)).collect()}
+
+    assert put("oak elm", "error") == {"oak": 1, "elm": 1}
+    assert put("oak", "append") == {"oak": 2, "elm": 1}
+    assert put("fir", "overwrite") == {"fir": 1}
