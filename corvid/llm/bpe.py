@@ -136,27 +136,31 @@ class Piece:
 
 class Codec:
     """Encodes whole texts and decodes ids.  Encodings of short pieces are kept for
-    reuse and forgotten together once there are ``keep`` of them."""
+    reuse: once there are ``keep`` new ones, those not used since the last time are
+    forgotten.  A Python worker thus holds at most twice as many, some 60 MB."""
 
-    def __init__(self, tokens: list[bytes], keep: int = 1_000_000):
+    def __init__(self, tokens: list[bytes], keep: int = 125_000):
         self.vocabulary = Vocabulary(tokens)
         self.written = {b"%d" % i: token for i, token in enumerate(tokens)}
         self.keep = keep
         self._known: dict[str, bytes] = {}
+        self._before: dict[str, bytes] = {}
 
     def _encode(self, piece: str) -> bytes:
-        data = piece.encode()
-        token = self.vocabulary.ids.get(data)
-        ids = [token] if token is not None else Piece(self.vocabulary, data).tokens()
-        written = b" ".join(b"%d" % i for i in ids)
+        written = self._before.get(piece)
+        if written is None:
+            data = piece.encode()
+            token = self.vocabulary.ids.get(data)
+            ids = [token] if token is not None else Piece(self.vocabulary, data).tokens()
+            written = b" ".join(b"%d" % i for i in ids)
         if len(piece) <= 64:
-            if len(self._known) >= self.keep:
-                self._known.clear()
             self._known[piece] = written
         return written
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as decimal numbers joined by single spaces."""
+        if len(self._known) >= self.keep:
+            self._before, self._known = self._known, {}
         known, encode = self._known, self._encode
         return b" ".join([known.get(piece) or encode(piece) for piece in _PIECE.findall(text)])
 
