@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from corvid.llm.arrays import NOT_SPACE, mix, slices, text_bytes, windows, words
-from corvid.llm.components import components
+from corvid.llm.components import components, in_few_partitions
 from corvid.runtime import broadcast_if_small, checkpointed
 
 SHINGLE = 5
@@ -243,9 +243,9 @@ def _shingles(wanted: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFram
             found = [x for x in shingle_sets(batch.column("text")) if len(x)]
             yield pa.RecordBatch.from_arrays([pa.array([_node(x) for x in found], pa.int64()), pa.array([x.tobytes() for x in found], pa.binary())], ["node", "shingles"])
 
-    wanted = checkpointed(wanted.distinct())
-    ids = checkpointed(nodes.join(wanted, "node").select("id").distinct())
-    found = texts.join(broadcast_if_small(ids), "id").select("text").mapInArrow(run, "node long, shingles binary")
+    wanted = broadcast_if_small(checkpointed(in_few_partitions(wanted).distinct()))
+    ids = checkpointed(nodes.join(wanted, "node").select("id"))
+    found = texts.join(broadcast_if_small(ids), "id", "left_semi").select("text").mapInArrow(run, "node long, shingles binary")
     return checkpointed(found.join(wanted, "node", "left_semi").dropDuplicates(["node"]))
 
 
@@ -268,8 +268,9 @@ def _linked(shingles: pa.Array, others: pa.Array) -> pa.Array:
 
 
 def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs of classes that are similar.  Each class is in few pairs."""
-    found = _shingles(pairs.select(F.col("a").alias("node")).union(pairs.select("b")), nodes, texts)
+    """The pairs of classes that are similar.  Each class is in few pairs.  ``pairs`` is
+    written already."""
+    found = _shingles(pairs.select(F.explode(F.array("a", "b")).alias("node")), nodes, texts)
     both = pairs.join(found.toDF("a", "shingles"), "a").join(found.toDF("b", "others"), "b")
     return checkpointed(both.where(_linked("shingles", "others")).select("a", "b"))
 
@@ -309,7 +310,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         tried = tried.join(signed.toDF("a", "n", "bits"), "a").join(signed.toDF("b", "m", "others"), "b")
         found = _verified(checkpointed(tried.where(_may_link("n", "bits", "m", "others")).select("a", "b")), nodes, texts)
         links = links.union(found) if links else found
-        grouped = meetings.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
+        grouped = meetings.join(broadcast_if_small(components(links)), "node", "left").withColumn("root", F.coalesce("root", "node"))
 
     # Groups that still meet: large meetings are dealt over blocks, every two of which meet.
     open_ = grouped.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("members")).where("low != high").select("token", "members")
@@ -325,6 +326,6 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     whole = members.join(partners, ["key", "node"]).join(_shingles(partners.select("node"), nodes, texts), "node")
     every = components(links.union(_by_key(whole, _joining_links, ["a", "b"])))
 
-    placed = sets.join(every, "node", "left").select("id", "n", F.coalesce("root", "node").alias("root"))
+    placed = sets.join(broadcast_if_small(every), "node", "left").select("id", "n", F.coalesce("root", "node").alias("root"))
     least = placed.where("root is not null").groupBy("root").agg(F.min("id").alias("least"))
     return placed.join(least, "root", "left").select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"), F.coalesce("least", "id").alias("component_id"))
