@@ -66,13 +66,11 @@ def sparse_entries(df: DataFrame, vector_col: str, keep: Sequence[str], index: s
                    value: str = "n") -> DataFrame:
     """One row per stored entry of a sparse vector column: ``(index, value)``.
 
-    The vector is read through its JSON form, which lists exactly the stored
-    indices and values, so the work stays in the JVM and never densifies the
-    vector.
+    The stored indices and values are read as they are, so the work stays in the
+    JVM and never densifies the vector.
     """
-    parsed = F.from_json(F.to_json(F.struct(F.col(vector_col).alias("v"))),
-                         "v struct<type:tinyint,size:int,indices:array<int>,values:array<double>>")
-    entries = F.arrays_zip(parsed["v"]["indices"].alias("i"), parsed["v"]["values"].alias("x"))
+    stored = F.unwrap_udt(vector_col)
+    entries = F.arrays_zip(stored["indices"].alias("i"), stored["values"].alias("x"))
     return df.select(*keep, F.explode(entries).alias("__e")).select(
         *keep, F.col("__e.i").alias(index), F.col("__e.x").alias(value))
 

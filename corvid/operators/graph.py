@@ -86,6 +86,29 @@ def motif_triplets(vertices: DataFrame, edges: DataFrame) -> DataFrame:
             .select("a", "ab", "b"))
 
 
+def triangle_counts(edges: DataFrame) -> DataFrame:
+    """``id``, ``contacts`` and ``triangles`` of every vertex with an edge to another one.
+
+    Direction, repeated edges and self-loops don't matter.  Every pair of contacts leads
+    from the vertex with fewer contacts to the other.  No vertex then leads to more than the
+    square root of twice the pairs, however many contacts it has, and a triangle is found
+    once: as a vertex that both ends of a pair lead to.
+    """
+    pairs = checkpointed(edges.where("src != dst").select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct())
+    contacts = checkpointed(pairs.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("contacts")))
+    sized = pairs.join(contacts.toDF("a", "n"), "a").join(contacts.toDF("b", "m"), "b")
+    ends = F.array_sort(F.array(F.struct("n", F.col("a").alias("id")), F.struct(F.col("m").alias("n"), F.col("b").alias("id"))))
+    led = checkpointed(sized.select(ends[0]["id"].alias("low"), ends[1]["id"].alias("high")))
+    ahead = led.groupBy("low").agg(F.collect_list("high").alias("ahead"))
+    both = led.join(ahead, "low").join(ahead.toDF("high", "others"), "high")
+    shared = both.select("low", "high", F.array_intersect("ahead", "others").alias("third")).where(F.size("third") > 0)
+    size, one = F.size("third").cast("long").alias("n"), F.lit(1).cast("long").alias("n")
+    corners = F.concat(F.array(F.struct(F.col("low").alias("id"), size), F.struct(F.col("high").alias("id"), size)),
+                       F.transform("third", lambda x: F.struct(x.alias("id"), one)))
+    found = shared.select(F.inline(corners)).groupBy("id").agg(F.sum("n").alias("triangles"))
+    return contacts.join(found, "id", "left").select("id", "contacts", F.coalesce("triangles", F.lit(0).cast("long")).alias("triangles"))
+
+
 def two_step_counts(first: DataFrame, second: DataFrame, name: str = "via", split: int = 100_000) -> DataFrame:
     """``src``, ``dst`` and the number of vertices between them: ``src`` leads there by
     ``first`` and they lead on to ``dst`` by ``second``.  Both hold distinct edges.

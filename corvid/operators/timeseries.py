@@ -124,3 +124,27 @@ def score_forecasts(split: DataFrame, key: str, value: str, period: int = 12) ->
         for i, (m, x) in enumerate(miss.items())]).alias("scores"))
     each = scores.select(key, "n_scored", F.array_min("scores")["method"].alias("best"), F.inline("scores"))
     return each.select(key, "method", "n_scored", "mae", "rmse", (F.col("method") == F.col("best")).alias("is_best"))
+
+
+def unusual_months(series: DataFrame, key: str, value: str, least: float = 0.001, times: float = 3.0) -> DataFrame:
+    """Each month's value beside what trend and season let expect, for prepared series.
+
+    The trend is the centred mean over a year, so the half years at both ends and months
+    near a gap have none and are left out.  A calendar month's effect is its mean distance
+    from the trend, less the mean of all twelve.  Series that lack two months with a trend
+    for some calendar month are left out.  A month is unusual if it misses the expected
+    value by more than ``least`` and by more than ``times`` the root mean square of its series.
+    """
+    year = Window.partitionBy(key).orderBy("t")
+    wide, narrow = year.rowsBetween(-6, 6), year.rowsBetween(-5, 5)
+    trend = F.when(F.count(value).over(wide) == 13, (F.sum(value).over(wide) + F.sum(value).over(narrow)) / 24)
+    known = series.withColumn("trend", trend).where("trend is not null").withColumn("__season", F.month("month"))
+    season, whole = Window.partitionBy(key, "__season"), Window.partitionBy(key)
+    known = known.select("*", F.avg(F.col(value) - F.col("trend")).over(season).alias("__raw"), F.count("*").over(season).alias("__n"),
+                         (F.row_number().over(season.orderBy("t")) == 1).alias("__first"))
+    known = known.select("*", (F.sum(F.when(F.col("__first"), F.col("__raw"))).over(whole) / 12).alias("__level"),
+                         F.count(F.when(F.col("__first") & (F.col("__n") > 1), 1)).over(whole).alias("__seasons")).where("__seasons = 12")
+    known = known.withColumn("expected", F.col("trend") + F.col("__raw") - F.col("__level"))
+    miss = F.abs(F.col(value) - F.col("expected"))
+    usual = F.sqrt(F.avg(miss * miss).over(whole))
+    return known.select(key, "month", value, "trend", "expected", ((miss > least) & (miss > times * usual)).alias("is_unusual"))

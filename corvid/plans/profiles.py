@@ -225,3 +225,25 @@ n AS (SELECT * FROM c WHERE dst IN (SELECT profile_id FROM profiles)
 r AS (SELECT *, row_number() OVER (PARTITION BY src ORDER BY mutual DESC, dst) AS rank FROM n)
 SELECT src AS profile_id, CAST(rank AS INTEGER) AS rank, dst AS suggested_id, mutual FROM r WHERE rank <= 5
 """
+
+
+def profile_triangles(spark: SparkSession, base: str) -> DataFrame:
+    """How close-knit each profile's circle is: its contacts, how many pairs of them are
+    contacts of each other, and their share of all such pairs (null below two contacts)."""
+    vertices, edges = profile_graph(spark, base)
+    found = vertices.select("id").distinct().join(G.triangle_counts(edges), "id", "left").fillna(0, ["contacts", "triangles"])
+    pairs = F.col("contacts") * (F.col("contacts") - 1) / 2
+    return found.select(F.col("id").alias("profile_id"), "contacts", "triangles",
+                        F.when(F.col("contacts") > 1, F.col("triangles") / pairs).alias("clustering"))
+
+
+PROFILE_TRIANGLES_SQL = f"""
+WITH {_vertices_sql()},
+p AS (SELECT src, dst FROM profile_links WHERE src <> dst UNION SELECT dst, src FROM profile_links WHERE src <> dst),
+c AS (SELECT src AS id, count(*) AS contacts FROM p GROUP BY 1),
+t AS (SELECT a.src AS id, count(*) // 2 AS triangles
+      FROM p a JOIN p b ON b.src = a.dst JOIN p c ON c.src = a.src AND c.dst = b.dst GROUP BY 1)
+SELECT id AS profile_id, coalesce(contacts, 0) AS contacts, coalesce(triangles, 0) AS triangles,
+       CASE WHEN contacts > 1 THEN coalesce(triangles, 0) / (contacts * (contacts - 1) / 2) END AS clustering
+FROM v LEFT JOIN c USING (id) LEFT JOIN t USING (id)
+"""

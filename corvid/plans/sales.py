@@ -196,6 +196,26 @@ SELECT series_id, method, n_scored, mae, rmse, row_number() OVER (PARTITION BY s
 """
 
 
+def sales_unusual_months(spark: SparkSession, base: str) -> DataFrame:
+    """Months in which a series sold far more or less than its trend and season let expect."""
+    return TS.unusual_months(prepared_series(spark, base), KEY, "sales")
+
+
+SALES_UNUSUAL_MONTHS_SQL = _PREPARED_SQL + """,
+tr AS (SELECT a.series_id, a.month, a.sales, sum(b.sales * CASE WHEN abs(a.t - b.t) = 6 THEN 0.5 ELSE 1 END) / 12.0 AS trend
+       FROM prep a JOIN prep b ON a.series_id IS NOT DISTINCT FROM b.series_id AND b.t BETWEEN a.t - 6 AND a.t + 6
+       GROUP BY ALL HAVING count(b.sales) = 13),
+raw AS (SELECT series_id, month(month) AS m, avg(sales - trend) AS e, count(*) AS n FROM tr GROUP BY 1, 2),
+lvl AS (SELECT series_id, avg(e) AS level FROM raw GROUP BY 1 HAVING count(*) = 12 AND min(n) > 1),
+x AS (SELECT tr.*, trend + e - level AS expected FROM tr
+      JOIN raw ON raw.series_id IS NOT DISTINCT FROM tr.series_id AND m = month(month)
+      JOIN lvl ON lvl.series_id IS NOT DISTINCT FROM tr.series_id)
+SELECT series_id, month, sales, trend, expected, abs(sales - expected) > 0.001
+       AND abs(sales - expected) > 3 * sqrt(avg((sales - expected) ** 2) OVER (PARTITION BY series_id)) AS is_unusual
+FROM x
+"""
+
+
 def forecast_overlay_table(spark: SparkSession, base: str) -> DataFrame:
     """Train, test and seasonal-naive forecast values on one time axis."""
     split = TS.holdout_split(prepared_series(spark, base), KEY)

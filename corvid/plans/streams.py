@@ -137,6 +137,14 @@ def clean_rows(checked: DataFrame) -> DataFrame:
                        *[F.col(f"__{c}").alias(c) for c in COUNT_COLUMNS], "landing_file", "ingested_at")
 
 
+def _of_the_same_time(history: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The rows of ``history`` that ``arrivals`` may repeat.  Rows that were loaded together
+    arrived together, so the scan skips the files of other times by their statistics."""
+    at = F.col("ingested_at")
+    first, last = (arrivals.agg(f("ingested_at")).scalar() for f in (F.min, F.max))
+    return history.where(at.isNull() | at.between(first, last))
+
+
 def ingest_landed_posts(landed: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
     """Validate landed rows, append new good rows to the clean table and new
     bad rows (with their reason) to the quarantine table, and return the
@@ -156,9 +164,10 @@ def ingest_landed_posts(landed: DataFrame, clean_path: str, quarantine_path: str
         bad = checked.where(F.col("reason").isNotNull()).select(*landed.columns, "reason").distinct()
         existing, seen = read_if_there(spark, clean_path), read_if_there(spark, quarantine_path)
         if existing is not None:
-            good = good.join(existing.select("status_id", "ingested_at"), ["status_id", "ingested_at"], "left_anti")
+            stored = _of_the_same_time(existing.select("status_id", "ingested_at"), checked)
+            good = good.join(stored, ["status_id", "ingested_at"], "left_anti")
         if seen is not None:
-            bad = bad.exceptAll(seen.select(bad.columns))
+            bad = bad.exceptAll(_of_the_same_time(seen.select(bad.columns), checked))
         good.write.mode("append").parquet(clean_path)
         bad.write.mode("append").parquet(quarantine_path)
     finally:
@@ -219,7 +228,7 @@ def latest_posts_from_stream(spark: SparkSession, landed: DataFrame, table: str
     good = clean_rows(validate_posts(landed))
     root = table or work_path(spark, "posts-latest")
     upsert_stream(good, f"{root}/table", f"{root}/checkpoint", "status_id", "ingested_at", UPSERT_COLUMNS)
-    current = read_current(spark, f"{root}/table")
+    current = read_current(spark, f"{root}/table", "status_id", "ingested_at")
     return current.select("status_id", *UPSERT_COLUMNS, "ingested_at",
                           F.size("delivered").cast("bigint").alias("deliveries"))
 

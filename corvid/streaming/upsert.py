@@ -1,11 +1,13 @@
-"""Keep one current row per key by merging arrival batches into a versioned table.
-
-The table lives in a folder of immutable versions ``v=<number>``; a merge reads the
-newest committed version, merges the batch, writes the next version and then records
-the commit.  No batch is ever skipped, so a new stream may feed an existing table.  Each
-key keeps the set of arrival times
-it has seen, so merging the same delivery twice is also a no-op and the
-result does not depend on batch order or size.
+"""Keep one current row per key by merging arrival batches into a table of parts.
+
+A merge writes only the batch, reduced to one row per key, as the next numbered part and
+then records the commit, so its cost follows the batch and not the table.  Reading merges
+the committed parts.  After ``MOST_PARTS`` parts one merge also folds them into a whole
+table, from which later parts go on.
+
+Each key keeps the set of arrival times it has seen, so merging the same delivery twice
+is a no-op and the result does not depend on batch order or size.  A part whose commit
+was never recorded is written anew by the next merge.  Folded parts stay on disk.
 """
 
 from __future__ import annotations
@@ -15,33 +17,48 @@ from pyspark.sql import functions as F
 
 from corvid.runtime import read_if_there
 
+MOST_PARTS = 16
+
 
-def latest_version(spark: SparkSession, table: str) -> int | None:
-    """Newest committed version id, or None for a new table."""
+def committed_parts(spark: SparkSession, table: str) -> range:
+    """Numbers of the parts that together hold the table; none for a new one."""
     commits = read_if_there(spark, f"{table}/_commits")
-    return None if commits is None else commits.agg(F.max("version")).first()[0]
+    if commits is None:
+        return range(0)
+    newest = commits.agg(F.max(F.struct("part", "since")).alias("newest")).first().newest
+    return range(newest.since, newest.part + 1)
 
 
-def read_current(spark: SparkSession, table: str) -> DataFrame | None:
-    v = latest_version(spark, table)
-    return None if v is None else spark.read.parquet(f"{table}/v={v}")
+def _latest(rows: DataFrame, key: str, order: str) -> DataFrame:
+    """One row per key: the one with the greatest ``order``, and all deliveries seen."""
+    columns = [c for c in rows.columns if c not in (key, order, "delivered")]
+    merged = rows.groupBy(key).agg(
+        F.max_by(F.struct(*columns), order).alias("r"), F.max(order).alias(order),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("delivered")))).alias("delivered"))
+    return merged.select(key, *[F.col(f"r.{c}").alias(c) for c in columns], order, "delivered")
 
 
-def merge_latest(batch: DataFrame, table: str, key: str, order: str, columns: list[str]) -> None:
+def read_current(spark: SparkSession, table: str, key: str, order: str) -> DataFrame | None:
+    """The merged table, or None if nothing was merged yet."""
+    parts = committed_parts(spark, table)
+    if not parts:
+        return None
+    stored = spark.read.parquet(*[f"{table}/part-{n}" for n in parts])
+    return stored if len(parts) == 1 else _latest(stored, key, order)
+
+
+def merge_latest(batch: DataFrame, table: str, key: str, order: str, columns: list[str], most_parts: int = MOST_PARTS) -> None:
     """Merge ``batch`` into the table: per ``key``, the row with the greatest
     ``order`` wins, and ``delivered`` collects the distinct ``order`` values."""
     spark = batch.sparkSession
-    last = latest_version(spark, table)
-    version = 0 if last is None else last + 1
-    incoming = batch.select(key, *columns, order, F.array(F.col(order)).alias("delivered"))
-    current = None if last is None else spark.read.parquet(f"{table}/v={last}")
-    merged_in = incoming if current is None else current.select(incoming.columns).unionByName(incoming)
-    merged = merged_in.groupBy(key).agg(
-        F.max_by(F.struct(*columns), order).alias("r"), F.max(order).alias(order),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("delivered")))).alias("delivered"))
-    out = merged.select(key, *[F.col(f"r.{c}").alias(c) for c in columns], order, "delivered")
-    out.write.mode("overwrite").parquet(f"{table}/v={version}")
-    spark.createDataFrame([(version,)], "version long").write.mode("append").parquet(f"{table}/_commits")
+    parts = committed_parts(spark, table)
+    rows = batch.select(key, *columns, order, F.array(F.col(order)).alias("delivered"))
+    fold = len(parts) >= most_parts
+    if fold:
+        rows = spark.read.parquet(*[f"{table}/part-{n}" for n in parts]).unionByName(rows)
+    _latest(rows, key, order).write.mode("overwrite").parquet(f"{table}/part-{parts.stop}")
+    since = parts.stop if fold else parts.start
+    spark.createDataFrame([(parts.stop, since)], "part long, since long").write.mode("append").parquet(f"{table}/_commits")
 
 
 def upsert_stream(arrivals: DataFrame, table: str, checkpoint: str, key: str, order: str, columns: list[str],

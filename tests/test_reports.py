@@ -4,7 +4,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from corvid.operators import graph, models, relational
+from corvid.operators import graph, models, relational, timeseries
 from corvid.plans import post_models, posts, profiles, routes, sales
 from tests.oracle import assert_matches_sql, rows_of
 
@@ -15,6 +15,8 @@ from tests.oracle import assert_matches_sql, rows_of
     (routes.route_hub_degrees, routes.ROUTE_HUB_DEGREES_SQL),
     (sales.sales_forecast_choice, sales.SALES_FORECAST_CHOICE_SQL),
     (posts.post_hour_report, posts.POST_HOUR_REPORT_SQL),
+    (profiles.profile_triangles, profiles.PROFILE_TRIANGLES_SQL),
+    (sales.sales_unusual_months, sales.SALES_UNUSUAL_MONTHS_SQL),
 ], ids=lambda x: getattr(x, "__name__", ""))
 def test_job_matches_sql(spark, request, which, job, sql):
     base = request.getfixturevalue(which)
@@ -34,12 +36,25 @@ def test_two_step_counts_with_a_hot_vertex(spark):
         assert {(r.src, r.dst): r.n for r in got.collect()} == want
 
 
+def test_triangles_around_a_hot_vertex(spark):
+    edges = [(0, i) for i in range(1, 60)] + [(i + 1, i) for i in range(1, 59, 2)] + [(3, 3), (1, 2), (1, 0)]
+    got = {r.id: (r.contacts, r.triangles) for r in graph.triangle_counts(spark.createDataFrame(edges, "src long, dst long")).collect()}
+    assert got == {0: (59, 29), 59: (1, 0)} | {i: (2, 1) for i in range(1, 59)}
+
+
 def test_running_total_over_blocks(spark):
     rows = spark.range(1, 50).withColumn("v", F.col("id") % 7)
     got = relational.running_total(rows, "id", "v", "s", block=10)
     assert {r.id: r.s for r in got.collect()} == {i: sum(x % 7 for x in range(1, i + 1)) for i in range(1, 50)}
 
 
+def test_a_month_far_above_its_season_is_unusual(spark):
+    rows = [("s", f"{2000 + i // 12}-{i % 12 + 1:02}", 1000 + 5 * i + 50 * (i % 12) + (900 if i == 65 else 0)) for i in range(120)]
+    series = timeseries.series_prepare(spark.createDataFrame(rows, "k string, month string, sales long"), "k", "month", "sales")
+    got = timeseries.unusual_months(series, "k", "sales").collect()
+    assert len(got) == 108 and [str(r.month) for r in got if r.is_unusual] == ["2005-06-01"]
+
+
 def test_named_posts_answer_other_questions(spark, small):
     total = posts.post_hour_report(spark, small, "SELECT count(*) AS n, count(published_at) AS dated FROM current_posts").first()
     assert total.n == posts.posts(spark, small, ["status_id"]).distinct().count()

@@ -97,12 +97,15 @@ def test_stream_job_reads_a_folder_table_and_resumes(spark, tmp_path):
 
 
 def test_merge_takes_a_new_stream_on_an_existing_table(spark, tmp_path):
-    from corvid.streaming.upsert import merge_latest, read_current
+    from corvid.streaming.upsert import committed_parts, merge_latest, read_current
 
     table = str(tmp_path / "table")
-    for key, at in (("a", 1), ("b", 1), ("a", 2), ("a", 2)):
-        merge_latest(spark.createDataFrame([(key, at, at * 10)], "k string, at long, v long"), table, "k", "at", ["v"])
-    assert {r["k"]: (r["v"], r["delivered"]) for r in read_current(spark, table).collect()} == {"a": (20, [1, 2]), "b": (10, [1])}
+    held = []
+    for key, at in (("a", 1), ("b", 1), ("a", 2), ("a", 2), ("a", 0)):
+        merge_latest(spark.createDataFrame([(key, at, at * 10)], "k string, at long, v long"), table, "k", "at", ["v"], most_parts=2)
+        held.append(len(committed_parts(spark, table)))
+    assert held == [1, 2, 1, 2, 1]  # small parts, folded at intervals
+    assert {r["k"]: (r["v"], r["delivered"]) for r in read_current(spark, table, "k", "at").collect()} == {"a": (20, [0, 1, 2]), "b": (10, [1])}
 
 
 def test_a_replaced_table_gives_a_fresh_result(spark, tmp_path):
