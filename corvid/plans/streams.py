@@ -137,12 +137,15 @@ def clean_rows(checked: DataFrame) -> DataFrame:
                        *[F.col(f"__{c}").alias(c) for c in COUNT_COLUMNS], "landing_file", "ingested_at")
 
 
-def _of_the_same_time(history: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The rows of ``history`` that ``arrivals`` may repeat.  Rows that were loaded together
-    arrived together, so the scan skips the files of other times by their statistics."""
-    at = F.col("ingested_at")
-    first, last = (arrivals.agg(f("ingested_at")).scalar() for f in (F.min, F.max))
-    return history.where(at.isNull() | at.between(first, last))
+def _store_by_month(rows: DataFrame, path: str) -> None:
+    """Append rows to a table with a folder for each month of arrival, in files of even size."""
+    rows.hint("rebalance", "arrived_in").write.mode("append").partitionBy("arrived_in").parquet(path)
+
+
+def _of_the_same_months(history: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The stored rows that ``arrivals`` may repeat; folders of other months are not read."""
+    first, last = arrivals.agg(F.min("arrived_in"), F.max("arrived_in")).first()
+    return history.where(F.col("arrived_in").isNull() | F.col("arrived_in").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
 
 
 def ingest_landed_posts(landed: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
@@ -160,19 +163,20 @@ def ingest_landed_posts(landed: DataFrame, clean_path: str, quarantine_path: str
     spark = landed.sparkSession
     checked = validate_posts(landed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        good = clean_rows(checked).dropDuplicates(["status_id", "ingested_at"])
-        bad = checked.where(F.col("reason").isNotNull()).select(*landed.columns, "reason").distinct()
-        existing, seen = read_if_there(spark, clean_path), read_if_there(spark, quarantine_path)
+        month = F.trunc("ingested_at", "month").alias("arrived_in")
+        good = clean_rows(checked).dropDuplicates(["status_id", "ingested_at"]).select("*", month)
+        bad = checked.where(F.col("reason").isNotNull()).select(*landed.columns, "reason", month).distinct()
+        existing, seen = read_if_there(spark, clean_path, good.schema), read_if_there(spark, quarantine_path, bad.schema)
         if existing is not None:
-            stored = _of_the_same_time(existing.select("status_id", "ingested_at"), checked)
+            stored = _of_the_same_months(existing, checked.select(month)).select("status_id", "ingested_at")
             good = good.join(stored, ["status_id", "ingested_at"], "left_anti")
         if seen is not None:
-            bad = bad.exceptAll(_of_the_same_time(seen.select(bad.columns), checked))
-        good.write.mode("append").parquet(clean_path)
-        bad.write.mode("append").parquet(quarantine_path)
+            bad = bad.exceptAll(_of_the_same_months(seen, checked.select(month)).select(bad.columns))
+        _store_by_month(good, clean_path)
+        _store_by_month(bad, quarantine_path)
     finally:
         checked.unpersist()
-    return spark.read.parquet(clean_path)
+    return spark.read.schema(good.schema).parquet(clean_path).drop("arrived_in")
 
 
 def posts_landing_ingest(spark: SparkSession, base: str) -> DataFrame:

@@ -16,6 +16,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def table_path(base: str, name: str) -> str:
@@ -79,11 +80,12 @@ def stream_state_path(spark: SparkSession, label: str, base: str, name: str) ->
     return state_path(spark, label, f"{table_path(base, name)} {oldest}")
 
 
-def read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_there(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
     """The Parquet table at ``path``, or None if nothing is there.  A table that cannot
-    be read is an error, not a missing one."""
+    be read is an error, not a missing one.  With a ``schema``, a folder without rows is an
+    empty table."""
     try:
-        return spark.read.parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise

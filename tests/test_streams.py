@@ -66,6 +66,17 @@ def test_ingest_matches_sql_and_rerun_adds_nothing(spark, odd, tmp_path):
     assert first + n_bad == landed.distinct().count()
 
 
+def test_ingest_of_other_months_and_without_bad_rows(spark, small, tmp_path):
+    landed = spark.read.schema(streams.POSTS_SCHEMA).parquet(os.path.join(small, "posts.parquet"))
+    good = landed.join(streams.validate_posts(landed).where("reason is null").select("status_id", "ingested_at"), ["status_id", "ingested_at"], "left_semi").select(landed.columns)
+    clean, quarantine = str(tmp_path / "clean"), str(tmp_path / "quarantine")
+    load = lambda rows: streams.ingest_landed_posts(rows, clean, quarantine).count()
+    assert load(good.limit(0)) == 0
+    early, late = good.where("year(ingested_at) < 2024"), good.where("year(ingested_at) >= 2024")
+    n, m = (x.select("status_id", "ingested_at").distinct().count() for x in (early, late))
+    assert n and m and [load(early), load(late), load(early), load(good)] == [n, n + m, n + m, n + m]
+
+
 def test_watermarked_windows_are_final_counts(spark, small, tmp_path):
     stream = streams._chat_stream(spark, small)
     windowed = S.sliding_word_counts(stream, "sent_at", watermark="10 minutes")
