@@ -3,7 +3,8 @@
 The kernel compares two words by the four-letter subsequences they share, where one
 letter may be skipped at a lower weight and a word's start counts as a letter.  An
 insult with other endings, doubled letters or a letter put in thus stays close to the
-plain one.  Characters that are no letters are ignored, so ``s.t.u.p.i.d`` is one word.
+plain one.  Characters that are no letters are ignored, so ``s.t.u.p.i.d`` is one word,
+and so are single letters with blanks between them.
 
 Landmarks are words of labelled texts.  The SVM works on the similarities to them,
 made orthonormal (Nyström); because each similarity is a sum over subsequences, the
@@ -259,20 +260,29 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(at[0]), float(at[1])
 
 
+def score_texts(texts: pa.Array, model: ToxicWords) -> np.ndarray:
+    """The probability that each whole text is toxic.  Single letters in a row count as
+    one word."""
+    parts = [np.zeros(0)]
+    for batch in slices([pa.RecordBatch.from_arrays([texts], ["text"])]):
+        data, offsets = text_bytes(batch.column(0))
+        found = words(data, offsets, NOT_SPACE)
+        worst = np.full(batch.num_rows, FLOOR)
+        if len(found.starts):
+            row, single = found.row_of(), found.ends - found.starts == 1
+            follows = np.append(False, single[1:] & single[:-1] & (row[1:] == row[:-1]))
+            starts, ends, row = found.starts[~follows], found.ends[np.append(~follows[1:], True)], row[~follows]
+            np.maximum.at(worst, row, _word_scores(_spell(data, starts, ends), len(starts), model.weights))
+        parts.append(1 / (1 + np.exp(-np.clip(model.slope * np.clip(worst, FLOOR, -FLOOR) + model.offset, -30, 30))))
+    return np.concatenate(parts)
+
+
 def toxicity(text: Column, model: ToxicWords) -> Column:
     """The probability that each whole text is toxic; null and empty texts score as
     texts without any toxic word."""
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        parts = [np.zeros(0)]
-        for batch in slices([pa.RecordBatch.from_arrays([texts], ["text"])]):
-            data, offsets = text_bytes(batch.column(0))
-            found = words(data, offsets, NOT_SPACE)
-            worst = np.full(batch.num_rows, FLOOR)
-            if len(found.starts):
-                np.maximum.at(worst, found.row_of(), _word_scores(_spell(data, found.starts, found.ends), len(found.starts), model.weights))
-            parts.append(1 / (1 + np.exp(-np.clip(model.slope * np.clip(worst, FLOOR, -FLOOR) + model.offset, -30, 30))))
-        return pa.array(np.concatenate(parts))
+        return pa.array(score_texts(texts, model))
 
     return score(text)

@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -244,6 +245,8 @@ def test_quality_and_toxicity_on_held_out_texts(spark):
     assert np.mean([(r.q >= 0.5) == y for r, y in zip(got, good[600:])]) > 0.97
     assert np.mean([(r.t >= 0.5) == y for r, y in zip(got, rude[600:])]) > 0.97
     assert all(0 <= r.q <= 1 and 0 <= r.t <= 1 for r in got) and got[-1].t < 0.5
+    spelled = ["you b l o r g f a c e there", "you b.l.o.r.g.f.a.c.e there", "a b", "b l o r", "g f a c e"]
+    assert (insults.score_texts(pa.array(spelled), second) >= 0.5).tolist() == [True, True, False, False, False]
     assert insults.fit([], []).slope == 0 and Counter(quality.score_texts(table.select("text").limit(3).toArrow()["text"].combine_chunks(), quality.fit([], [])).tolist()) == {0.5: 3}
 
 
