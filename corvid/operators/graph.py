@@ -13,7 +13,7 @@ splitting for the joins.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corvid.runtime import broadcast_if_small, checkpointed
@@ -126,6 +126,47 @@ def two_step_counts(first: DataFrame, second: DataFrame, name: str = "via", spli
     return come.join(go, ["mid", "part"]).groupBy("src", "dst").agg(F.count(F.lit(1)).alias(name))
 
 
+def best_two_steps(first: DataFrame, second: DataFrame, taken: DataFrame, k: int, name: str = "via", busy: int = 10_000) -> DataFrame:
+    """Of the vertices two steps away from each ``src``, the ``k`` with the most vertices
+    between, ranked, ties to the smaller ``dst``; ``src`` itself and the pairs in ``taken``
+    are left out.  All three tables hold distinct edges.
+
+    A vertex with more than ``busy`` paths through it is not walked path by path, as these
+    grow with the square of its edges.  All sources that lead to the same busy vertices share
+    one ranking of what lies behind them.  A source reads only the top of it: ``k`` places, and
+    one for each vertex that it may have to leave out.
+    """
+    n, many = F.count(F.lit(1)), F.lit(0).cast("long")
+    through = in_degrees(first).join(out_degrees(second), "id").where(F.col("in_degree") * F.col("out_degree") > busy)
+    hubs = broadcast_if_small(checkpointed(through.select("id")))
+    to_hub, from_hub = hubs.toDF("dst"), hubs.toDF("src")
+    gates = checkpointed(first.join(to_hub, "dst", "left_semi").groupBy("src").agg(F.array_sort(F.collect_list("dst")).alias("gates")))
+    behind = checkpointed(second.join(from_hub, "src", "left_semi"))
+
+    # Pairs that also meet at other vertices: both kinds of paths are added up.
+    reached = broadcast_if_small(behind.groupBy("dst").agg(F.collect_list("src").alias("doors")))
+    plain = two_step_counts(first.join(to_hub, "dst", "left_anti"), second, name).where("src != dst")
+    plain = plain.join(taken, ["src", "dst"], "left_anti").join(reached, "dst", "left").join(gates, "src", "left")
+    shared = F.coalesce(F.size(F.array_intersect("gates", "doors")).cast("long"), many)
+    plain = plain.select("src", "dst", (F.col(name) + F.when(F.col("gates").isNotNull() & F.col("doors").isNotNull(), shared).otherwise(many)).alias(name))
+
+    # Pairs that meet at busy vertices only: the top of the ranking for the source's set of them.
+    wanted = gates.join(taken.groupBy("src").agg(n.alias("left_out")), "src", "left")
+    wanted = wanted.select("src", "gates", (F.coalesce("left_out", many) + k + 1).alias("places"))
+    deepest = wanted.groupBy("gates").agg(F.max("places").alias("deepest"))
+    ranking = deepest.select("gates", "deepest", F.explode("gates").alias("src")).join(behind, "src").groupBy("gates", "deepest", "dst").agg(n.alias(name))
+    place = F.row_number().over(Window.partitionBy("gates").orderBy(F.desc(name), "dst")).cast("long")
+    ranking = ranking.withColumn("place", place).where("place <= deepest").drop("deepest")
+    top = wanted.select("src", "gates", F.explode(F.sequence(F.lit(1).cast("long"), "places")).alias("place")).join(ranking, ["gates", "place"])
+    top = top.where("src != dst").select("src", "dst", name).join(taken, ["src", "dst"], "left_anti")
+
+    # A pair in both has its full count in the first, which is the larger one.
+    rank = F.row_number().over(Window.partitionBy("src").orderBy(F.desc(name), "dst"))
+    best = [x.withColumn("rank", rank).where(F.col("rank") <= k).drop("rank") for x in (plain, top)]
+    both = best[0].unionByName(best[1]).groupBy("src", "dst").agg(F.max(name).alias(name))
+    return both.withColumn("rank", rank).where(F.col("rank") <= k)
+
+
 # ------------------------------------------------------------------ PageRank
 
 def pagerank(vertices: DataFrame, edges: DataFrame, reset_probability: float = 0.15, max_iter: int = 5) -> DataFrame:

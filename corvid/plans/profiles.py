@@ -210,10 +210,8 @@ def profile_link_suggestions(spark: SparkSession, base: str, k: int = 5) -> Data
     every = links(spark, base, ["src", "dst", "relation"])
     follows = every.where("src != dst and coalesce(relation, '') != 'blocked'").select("src", "dst").distinct()
     known = profiles(spark, base, ["profile_id"]).select(F.col("profile_id").alias("dst")).distinct()
-    paths = G.two_step_counts(follows, follows.join(known, "dst", "left_semi"), "mutual").where("src != dst")
-    new = paths.join(every.select("src", "dst").distinct(), ["src", "dst"], "left_anti")
-    rank = F.row_number().over(Window.partitionBy("src").orderBy(F.desc("mutual"), "dst"))
-    best = new.withColumn("rank", rank).where(F.col("rank") <= k)
+    linked = every.select("src", "dst").distinct()
+    best = G.best_two_steps(follows, follows.join(known, "dst", "left_semi"), linked, k, "mutual")
     return best.select(F.col("src").alias("profile_id"), "rank", F.col("dst").alias("suggested_id"), "mutual")
 
 

@@ -36,6 +36,35 @@ def test_two_step_counts_with_a_hot_vertex(spark):
         assert {(r.src, r.dst): r.n for r in got.collect()} == want
 
 
+def test_best_two_steps_past_busy_vertices(spark):
+    edges = {(i, hub) for i in range(60) for hub in (100, 101, 102) if i % (hub - 98)} | {(i, (7 * i + 3) % 60) for i in range(60)}
+    edges |= {(hub, i) for hub in (100, 101, 102) for i in range(hub - 100, 60, 2)} | {(5, i) for i in range(30)}
+    edges = {(a, b) for a, b in edges if a != b}
+    taken = edges | {(i, i) for i in range(9)} | {(8, i) for i in range(50)}
+    counts = {}
+    for a, b in edges:
+        for c, d in edges:
+            if b == c and a != d and (a, d) not in taken:
+                counts.setdefault(a, {}).setdefault(d, 0)
+                counts[a][d] += 1
+    want = {(a, i, d, n) for a, found in counts.items() for i, (d, n) in enumerate(sorted(found.items(), key=lambda x: (-x[1], x[0]))[:4], 1)}
+    rows, left_out = (spark.createDataFrame(sorted(x), "src long, dst long") for x in (edges, taken))
+    for busy in (0, 200, 10**9):
+        got = graph.best_two_steps(rows, rows, left_out, 4, "n", busy)
+        assert {(r.src, r["rank"], r.dst, r.n) for r in got.collect()} == want
+
+
+def test_suggestions_do_not_walk_every_path_through_a_busy_vertex(spark, monkeypatch):
+    """Twice the followers and twice the followed make four times the paths; they are not all built."""
+    built = []
+    plain = graph.two_step_counts
+    monkeypatch.setattr(graph, "two_step_counts", lambda *a: built.append(plain(*a)) or built[-1])
+    edges = spark.range(1, 401).selectExpr("id AS src", "0L AS dst").union(spark.range(401, 801).selectExpr("0L AS src", "id AS dst"))
+    got = graph.best_two_steps(edges, edges, edges, 2).collect()
+    assert {(r.src, r["rank"], r.dst, r.via) for r in got} == {(i, j, 400 + j, 1) for i in range(1, 401) for j in (1, 2)}
+    assert [x.count() for x in built] == [0]
+
+
 def test_triangles_around_a_hot_vertex(spark):
     edges = [(0, i) for i in range(1, 60)] + [(i + 1, i) for i in range(1, 59, 2)] + [(3, 3), (1, 2), (1, 0)]
     got = {r.id: (r.contacts, r.triangles) for r in graph.triangle_counts(spark.createDataFrame(edges, "src long, dst long")).collect()}
