@@ -53,12 +53,14 @@ def _run(spark: SparkSession, result: DataFrame, root: str, mode: str = "complet
 
 def chat_word_counts_stream(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
     """Running count of every word over the chat feed read as a stream."""
-    return _run(spark, S.word_counts(_chat_stream(spark, base)), state or stream_state_path(spark, "chat-word-counts", base, "chat_feed"))
+    root = state or stream_state_path(spark, "chat-word-counts", base, "chat_feed")
+    return S.run_to_totals(_chat_stream(spark, base), S.word_counts, f"{root}/totals", f"{root}/totals-checkpoint")
 
 
 def chat_sliding_word_counts(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
     """Word counts in 10-second event-time windows sliding every 5 seconds."""
-    return _run(spark, S.sliding_word_counts(_chat_stream(spark, base), "sent_at"), state or stream_state_path(spark, "chat-sliding-counts", base, "chat_feed"))
+    root = state or stream_state_path(spark, "chat-sliding-counts", base, "chat_feed")
+    return S.run_to_totals(_chat_stream(spark, base), lambda lines: S.sliding_word_counts(lines, "sent_at"), f"{root}/totals", f"{root}/totals-checkpoint")
 
 
 def chat_arrival_stamp(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import TYPE_CHECKING
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +11,7 @@ from pyspark.sql.streaming.state import GroupState
 from pyspark.sql.types import StructType
 
 from corvid.functions.text import space_pieces, word_count
+from corvid.runtime import read_if_there
 
 if TYPE_CHECKING:
     import pandas as pd
@@ -125,7 +126,11 @@ def run_to_table(result: DataFrame, output: str, checkpoint: str, mode: str = "c
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(output if mode == "complete" else f"{output}/batch={batch_id}")
 
-    q = (result.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
+    _run_batches(result, publish, checkpoint, mode, timeout_s)
+
+
+def _run_batches(stream: DataFrame, publish: Callable[[DataFrame, int], None], checkpoint: str, mode: str, timeout_s: float | None) -> None:
+    q = (stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
          .foreachBatch(publish).trigger(availableNow=True).start())
     q.awaitTermination(timeout_s)
     if q.isActive:
@@ -133,3 +138,27 @@ def run_to_table(result: DataFrame, output: str, checkpoint: str, mode: str = "c
         raise TimeoutError(f"stream did not finish within {timeout_s} s")
     if q.exception() is not None:
         raise q.exception()
+
+
+def run_to_totals(stream: DataFrame, count: Callable[[DataFrame], DataFrame], output: str, checkpoint: str,
+                  timeout_s: float | None = None) -> DataFrame:
+    """Run a stream until all available input is processed and return the totals of all its rows.
+
+    ``count`` makes a table of keys and their ``count`` from the rows of one micro-batch.
+    Its counts are added to the totals published before, and the whole result is published
+    anew.  The totals are a stored table, so they may be far larger than the memory that a
+    running aggregate would hold.  Two folders take turns: a batch reads one and replaces the
+    other, so a batch that is run again after a failure is not counted twice.
+    """
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        totals = count(batch)
+        if batch_id:
+            keys = [c for c in totals.columns if c != "count"]
+            before = batch.sparkSession.read.parquet(f"{output}/{(batch_id - 1) % 2}").drop("batch")
+            totals = totals.unionByName(before).groupBy(*keys).agg(F.sum("count").alias("count"))
+        totals.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{output}/{batch_id % 2}")
+
+    _run_batches(stream, publish, checkpoint, "append", timeout_s)
+    published = [t for t in (read_if_there(stream.sparkSession, f"{output}/{turn}") for turn in (0, 1)) if t is not None]
+    newest = max(published, key=lambda t: next((row.batch for row in t.select("batch").take(1)), -1))
+    return newest.drop("batch")

@@ -1,6 +1,7 @@
 """Streams equal the same computation over the table; restarts resume; the
 keyed merge is independent of batching."""
 
+import datetime
 import os
 import shutil
 
@@ -107,6 +108,23 @@ def test_stream_job_reads_a_folder_table_and_resumes(spark, tmp_path):
     assert sum(count().values()) in (4, 5)
 
 
+def test_sliding_counts_add_up_over_batches_without_running_state(spark, tmp_path):
+    base, state = str(tmp_path / "tables"), str(tmp_path / "state")
+    at = datetime.datetime(2024, 1, 1, 0, 0, 7)
+    want = {}
+    for n, text in enumerate(["oak elm", "oak", "elm  oak"]):
+        late = at - datetime.timedelta(hours=n)
+        lines = spark.createDataFrame([(n, at, "c", "s", text), (n + 10, late, "c", "s", "fir")], streams.CHAT_SCHEMA)
+        lines.coalesce(1).write.mode("append").parquet(f"{base}/chat_feed.parquet")
+        for time, word in [*((at, w) for w in text.split(" ")), (late, "fir")]:
+            for start in (time.replace(second=0), time.replace(second=5)):
+                want[start, word] = want.get((start, word), 0) + 1
+        for _ in range(2):  # the second run finds nothing new
+            got = streams.chat_sliding_word_counts(spark, base, state)
+            assert {(r.window_start, r.word): r["count"] for r in got.collect()} == want
+    assert not list((tmp_path / "state").rglob("state/0"))  # windows are stored in the result alone
+
+
 def test_merge_takes_a_new_stream_on_an_existing_table(spark, tmp_path):
     from corvid.streaming.upsert import committed_parts, merge_latest, read_current
 
