@@ -22,16 +22,17 @@ LEAST_PARTITIONS = 32
 ROWS_PER_PARTITION = 1_000_000
 
 
-def training_rows(df: DataFrame) -> DataFrame:
+def training_rows(df: DataFrame, columns: Sequence[str] = ("*",)) -> DataFrame:
     """Training rows dealt by their values over partitions of at most about
     ``ROWS_PER_PARTITION`` rows, in order, and persisted for the several passes a fit makes.
     The number of partitions follows from the rows alone, so seeded fits give the same
-    model whatever the input's partitions and the session's cores."""
+    model whatever the input's partitions and the session's cores.  All columns deal and order
+    the rows; only ``columns`` are kept."""
     from pyspark import StorageLevel
 
     keys = [name for name, kind in df.dtypes if kind != "vector"]
     n = max(LEAST_PARTITIONS, -(-df.count() // ROWS_PER_PARTITION))
-    return df.repartition(n, *keys).sortWithinPartitions(*keys).persist(StorageLevel.MEMORY_AND_DISK)
+    return df.repartition(n, *keys).sortWithinPartitions(*keys).select(*columns).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def fit_label_classifier(train: DataFrame, label: str, feature_cols: Sequence[str], estimator, scale: bool):
@@ -42,8 +43,11 @@ def fit_label_classifier(train: DataFrame, label: str, feature_cols: Sequence[st
     ``predicted`` labels in the original label values; the label column of
     that DataFrame is never read, so unseen labels cannot fail the job.  Also
     returns the model, which adds the same ``predicted`` column and can be saved.
+    Several fits can share one result of ``training_rows``, which stays persisted.
     """
-    train = training_rows(train)
+    shared = train.is_cached
+    if not shared:
+        train = training_rows(train, [label, *feature_cols])
     try:
         indexer = FE.string_index(label, "__label_idx").fit(train)
         stages = [FE.assemble_vector(feature_cols, "__raw")]
@@ -53,7 +57,8 @@ def fit_label_classifier(train: DataFrame, label: str, feature_cols: Sequence[st
         estimator = estimator.setFeaturesCol(features).setLabelCol("__label_idx").setPredictionCol("__pred")
         model = Pipeline(stages=[*stages, estimator]).fit(indexer.transform(train))
     finally:
-        train.unpersist()
+        if not shared:
+            train.unpersist()
     whole = PipelineModel(stages=[*model.stages, FE.label_back(indexer.labels, "__pred", "predicted")])
     return whole.transform, whole
 

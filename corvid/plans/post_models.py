@@ -60,12 +60,16 @@ def post_type_predictions(spark: SparkSession, base: str) -> DataFrame:
     regression and the tree predict.  All deliveries of a post are on the same side."""
     rows = _type_rows(spark, base).dropDuplicates(["status_id", "ingested_at"])
     tagged = rows.withColumn("side", hash_split_label(0.2, SEED, "status_id"))
-    train, shown = tagged.where("side = 'train'").drop("side"), tagged.where("side = 'test'").drop("side")
-    for name, estimator, scale in (
-            ("logistic_type", LogisticRegression(maxIter=50, regParam=0.0), True),
-            ("tree_type", DecisionTreeClassifier(maxDepth=5, maxBins=32, impurity="gini", seed=SEED), False)):
-        predict, _ = M.fit_label_classifier(train, "status_type", COUNT_COLUMNS, estimator, scale)
-        shown = predict(shown).select(*shown.columns, F.col("predicted").alias(name))
+    shown = tagged.where("side = 'test'").drop("side")
+    train = M.training_rows(tagged.where("side = 'train'").drop("side"), ["status_type", *COUNT_COLUMNS])
+    try:
+        for name, estimator, scale in (
+                ("logistic_type", LogisticRegression(maxIter=50, regParam=0.0), True),
+                ("tree_type", DecisionTreeClassifier(maxDepth=5, maxBins=32, impurity="gini", seed=SEED), False)):
+            predict, _ = M.fit_label_classifier(train, "status_type", COUNT_COLUMNS, estimator, scale)
+            shown = predict(shown).select(*shown.columns, F.col("predicted").alias(name))
+    finally:
+        train.unpersist()
     return shown.select("status_id", "ingested_at", "status_type", "logistic_type", "tree_type")
 
 

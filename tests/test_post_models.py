@@ -43,6 +43,15 @@ def test_type_predictions_show_each_held_out_delivery(spark, medium):
     assert shown.where("tree_type = status_type").count() > commonest
 
 
+def test_type_predictions_prepare_their_training_rows_once(spark, small, monkeypatch):
+    prepared = []
+    deal = PM.M.training_rows
+    monkeypatch.setattr(PM.M, "training_rows", lambda *a: prepared.append(deal(*a)) or prepared[-1])
+    PM.post_type_predictions(spark, small)
+    assert [rows.columns for rows in prepared] == [["status_type", *PM.COUNT_COLUMNS]]
+    assert not prepared[0].is_cached
+
+
 def test_linear_regression_closed_form(spark, medium):
     r = PM.loves_linear_regression(spark, medium).first()
     train, _ = PM._split(PM._loves_rows(spark, medium), 0.3)
