@@ -17,6 +17,7 @@ from pyspark.ml.feature import (
     StopWordsRemover,
     StringIndexer,
     Tokenizer,
+    VarianceThresholdSelector,
     VectorAssembler,
 )
 from pyspark.sql import DataFrame
@@ -62,6 +63,11 @@ def hashing_tf(input_col: str, output_col: str, num_features: int = NUM_BUCKETS)
     return HashingTF(inputCol=input_col, outputCol=output_col, numFeatures=num_features)
 
 
+def drop_constant(input_col: str, output_col: str) -> VarianceThresholdSelector:
+    """Keep the features that differ between rows."""
+    return VarianceThresholdSelector(featuresCol=input_col, outputCol=output_col, varianceThreshold=0.0)
+
+
 def sparse_entries(df: DataFrame, vector_col: str, keep: Sequence[str], index: str = "bucket",
                    value: str = "n") -> DataFrame:
     """One row per stored entry of a sparse vector column: ``(index, value)``.

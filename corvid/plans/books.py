@@ -124,19 +124,22 @@ def review_rating_classifier(spark: SparkSession, base: str, seed: int = 42) ->
     original labels.  The model reads the raw term counts as they are (no
     per-feature standardisation) with a light L2 penalty: unpenalised, a fit
     over 262,144 hashed features memorises the training reviews and scores
-    below always guessing the most common label.
+    below always guessing the most common label.  Buckets with the same count in every
+    training review cannot tell ratings apart and are left out, as every iteration sends
+    one number per bucket and label to the driver.
     """
     cleaned = clean_reviews(reviews(spark, base)).withColumn("split", hash_split_label(0.3, seed, "review_id"))
     train, test = cleaned.where("split = 'train'"), cleaned.where("split = 'test'")
     indexer = FE.string_index("label", "label_idx").fit(train)
-    text = Pipeline(stages=[
-        FE.tokenize("review_text", "tokens"), FE.remove_stop_words("tokens", "terms"),
-        FE.hashing_tf("terms", "features"),
-        LogisticRegression(featuresCol="features", labelCol="label_idx", maxIter=100, family="multinomial",
-                           regParam=0.01, standardization=False),
-    ]).fit(indexer.transform(train))
+    indexed = indexer.transform(train)
+    words = Pipeline(stages=[FE.tokenize("review_text", "tokens"), FE.remove_stop_words("tokens", "terms"),
+                             FE.hashing_tf("terms", "counts")]).fit(indexed)
+    differing = FE.drop_constant("counts", "features").fit(words.transform(indexed))
+    text = PipelineModel(stages=[*words.stages, *([differing] if differing.selectedFeatures else [])])
+    model = LogisticRegression(featuresCol="features" if differing.selectedFeatures else "counts", labelCol="label_idx", maxIter=100,
+                               family="multinomial", regParam=0.01, standardization=False).fit(text.transform(indexed))
     back = FE.label_back(indexer.labels, "prediction", "predicted")
-    scored = back.transform(PipelineModel(stages=text.stages).transform(test))
+    scored = back.transform(model.transform(text.transform(test)))
     return classification_metrics(scored.select(F.col("label").cast("string").alias("label"), "predicted"),
                                   "label", "predicted")
 

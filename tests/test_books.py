@@ -52,6 +52,19 @@ def test_rating_classifier_laws(spark, medium):
     assert 0 <= m["f1"] <= 1 and m["n_test"] > 0
 
 
+def test_rating_classifier_sends_only_buckets_that_differ(spark, tmp_path, monkeypatch):
+    widths = []
+    fit = books.LogisticRegression.fit
+    monkeypatch.setattr(books.LogisticRegression, "fit", lambda self, rows: widths.append(fit(self, rows)) or widths[-1])
+    for name, texts, width in (("two", ["good story", "dull story"], 2), ("same", ["story"], 262144)):
+        rows = [(i, 1, texts[i % len(texts)], str(1 + i % 2), None) for i in range(60)]
+        spark.createDataFrame(rows, "review_id long, book_id long, review_text string, rating string, posted_at timestamp_ntz").write.parquet(
+            str(tmp_path / name / "book_reviews.parquet"))
+        m = books.review_rating_classifier(spark, str(tmp_path / name)).first()
+        assert widths[-1].numFeatures == width
+        assert m["n_test"] > 0 and (name == "same" or m["accuracy"] == 1)
+
+
 def test_als_rmse_beats_mean(spark, small):
     r = books.book_als_rmse(spark, small).first()
     assert r["rmse"] >= 0 and r["n_scored"] > 0
